@@ -59,13 +59,16 @@ def dedupe_orders(raw: DataFrame) -> DataFrame:
     A grouped ``min`` over an ordering struct is a partial aggregate: each
     task keeps only its first arrival per order before the shuffle, so
     re-sends cost no shuffle volume and no order is collected whole.
+    Columns beyond the declared ones (such as a row's source) are carried
+    along and only break ties last.
     """
-    typed = conform_schema(raw)
-    ordering = ["loaded_at"] + [c for c in ORDER_COLUMNS if c not in ("order_id", "loaded_at")]
+    extra = [c for c in raw.columns if c not in ORDER_COLUMNS]
+    typed = raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in ORDERS_FEED.fields], *extra)
+    ordering = ["loaded_at"] + [c for c in ORDER_COLUMNS if c not in ("order_id", "loaded_at")] + extra
     first = (typed.groupBy("order_id")
              .agg(F.min(_first_arrival_key(ordering)).alias("first")))
     picked = {c: F.col(f"first.v{i}") for i, c in enumerate(ordering)}
-    return first.select(F.col("order_id"), *[picked[c].alias(c) for c in ORDER_COLUMNS[1:]])
+    return first.select(F.col("order_id"), *[picked[c].alias(c) for c in ORDER_COLUMNS[1:] + extra])
 
 
 def clean_orders(raw: DataFrame) -> DataFrame:

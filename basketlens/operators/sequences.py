@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _running_gap_by_level(orders: DataFrame, fill_null: bool) -> DataFrame:
+def running_gap_by_level(orders: DataFrame, fill_null: bool) -> DataFrame:
     """user_id, order_number, running gap total up to and including that number."""
     gap = F.col("days_since_prior_order")
     per_level = orders.groupBy("user_id", "order_number").agg(
@@ -25,7 +25,7 @@ def _running_gap_by_level(orders: DataFrame, fill_null: bool) -> DataFrame:
 
 def order_timeline(orders: DataFrame) -> DataFrame:
     """Running sum of a user's gaps at every order; NULL until a gap is known."""
-    running = _running_gap_by_level(orders, fill_null=False)
+    running = running_gap_by_level(orders, fill_null=False)
     return (orders.select("order_id", "user_id", "order_number")
             .join(running, ["user_id", "order_number"], "inner")
             .select("order_id", "user_id", "order_number",
@@ -34,7 +34,7 @@ def order_timeline(orders: DataFrame) -> DataFrame:
 
 def user_recency(orders: DataFrame) -> DataFrame:
     """Each user's largest running day count, the largest over all users, and the gap."""
-    last = (_running_gap_by_level(orders, fill_null=True)
+    last = (running_gap_by_level(orders, fill_null=True)
             .groupBy("user_id").agg(F.max("running_days").alias("last_day")))
     global_max = last.agg(F.max("last_day")).scalar()
     return last.select("user_id", "last_day", global_max.alias("global_max_day"),

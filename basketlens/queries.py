@@ -292,3 +292,165 @@ def approx_distinct_products_by_department(spark: SparkSession, folder: str) ->
 
 def approx_clv_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return approx.approx_clv_quantiles(_orders(spark, folder), _lines(spark, folder))
+
+
+# Load, merge and incremental jobs ------------------------------------------
+# Jobs write their tables into a fresh run folder under the session's shared
+# folder and return what they published.
+
+def _warehouse(spark: SparkSession, job: str):
+    from basketlens.session import run_folder
+    from basketlens.sources.warehouse import Warehouse
+    return Warehouse(spark, run_folder(spark, job))
+
+
+def _uploads(spark: SparkSession, folder: str) -> DataFrame:
+    return Tables(spark, folder).upload_lines
+
+
+def load_orders_csv(spark: SparkSession, folder: str) -> DataFrame:
+    from basketlens.plans import load
+    return load.load_orders_csv(_uploads(spark, folder), _warehouse(spark, "load_orders_csv")).orders
+
+
+def load_order_lines_csv(spark: SparkSession, folder: str) -> DataFrame:
+    from basketlens.plans import load
+    return load.load_order_lines_csv(_uploads(spark, folder), _warehouse(spark, "load_order_lines_csv"))
+
+
+def load_products_csv(spark: SparkSession, folder: str) -> DataFrame:
+    from basketlens.plans import load
+    return load.load_products_csv(_uploads(spark, folder), _warehouse(spark, "load_products_csv"))
+
+
+def load_aisles_csv(spark: SparkSession, folder: str) -> DataFrame:
+    from basketlens.plans import load
+    return load.load_aisles_csv(_uploads(spark, folder), _warehouse(spark, "load_aisles_csv"))
+
+
+def load_departments_csv(spark: SparkSession, folder: str) -> DataFrame:
+    from basketlens.plans import load
+    return load.load_departments_csv(_uploads(spark, folder), _warehouse(spark, "load_departments_csv"))
+
+
+def load_all_tables(spark: SparkSession, folder: str) -> DataFrame:
+    from basketlens.plans import load
+    return load.load_all_tables(_uploads(spark, folder), _warehouse(spark, "load_all_tables"))
+
+
+def conform_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed rows with both keys in the declared schema; rejected keys are written aside."""
+    result = conform.conform_orders(Tables(spark, folder).user_orders)
+    _warehouse(spark, "conform_orders").write("orders_rejected", result.rejected)
+    return result.rows
+
+
+def merge_order_upload(spark: SparkSession, folder: str) -> DataFrame:
+    from basketlens.plans import uploads
+    wh = _warehouse(spark, "merge_order_upload")
+    merged = uploads.merge_order_upload(Tables(spark, folder).user_orders, _uploads(spark, folder))
+    staged = {"user_orders": wh.stage("user_orders", merged.orders),
+              "orders_quarantine": wh.stage("orders_quarantine", merged.quarantine)}
+    wh.publish(staged)
+    return spark.read.parquet(staged["user_orders"])
+
+
+def apply_upload_batch(spark: SparkSession, folder: str) -> DataFrame:
+    from basketlens.plans import uploads
+    t = Tables(spark, folder)
+    return uploads.apply_upload_batch(_warehouse(spark, "apply_upload_batch"), t.user_orders,
+                                      t.order_products_prior, t.upload_lines)
+
+
+def refresh_features_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    from basketlens.plans import features as feature_jobs
+    t = Tables(spark, folder)
+    return feature_jobs.refresh_features_incremental(
+        _warehouse(spark, "refresh_features_incremental"), t.user_orders, t.order_products_prior,
+        t.products, t.upload_lines)
+
+
+def build_user_features(spark: SparkSession, folder: str) -> DataFrame:
+    from basketlens.plans import features as feature_jobs
+    t = Tables(spark, folder)
+    return feature_jobs.build_user_features(_warehouse(spark, "build_user_features"), t.user_orders,
+                                            t.order_products_prior, t.products)
+
+
+def build_retention_report(spark: SparkSession, folder: str) -> DataFrame:
+    from basketlens.plans import reports
+    return reports.build_retention_report(_warehouse(spark, "build_retention_report"),
+                                          Tables(spark, folder).user_orders)
+
+
+def build_order_facts(spark: SparkSession, folder: str) -> DataFrame:
+    from basketlens.plans import reports
+    t = Tables(spark, folder)
+    return reports.build_order_facts(_warehouse(spark, "build_order_facts"), t.user_orders,
+                                     t.order_products_prior, t.products)
+
+
+def build_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    from basketlens.plans import reports
+    t = Tables(spark, folder)
+    return reports.build_recommendations(_warehouse(spark, "build_recommendations"),
+                                         t.order_products_prior, t.products)
+
+
+def export_chart_series(spark: SparkSession, folder: str) -> DataFrame:
+    from basketlens.plans import reports
+    t = Tables(spark, folder)
+    return reports.export_chart_series(_warehouse(spark, "export_chart_series"), t.user_orders,
+                                       t.order_products_prior)
+
+
+# Models ---------------------------------------------------------------------
+
+def churn_prediction(spark: SparkSession, folder: str) -> DataFrame:
+    from basketlens.plans import models
+    t = Tables(spark, folder)
+    return models.churn_prediction(_warehouse(spark, "churn_prediction"), t.user_orders,
+                                   t.order_products_prior, t.products)
+
+
+def customer_segmentation_model(spark: SparkSession, folder: str) -> DataFrame:
+    from basketlens.plans import models
+    t = Tables(spark, folder)
+    return models.customer_segmentation_model(_warehouse(spark, "customer_segmentation_model"),
+                                              t.user_orders, t.order_products_prior, t.products)
+
+
+# Streaming tiles and ingest ---------------------------------------------------
+# The stored table is one file of the data folder; the stream reads that file
+# and the tile state lives in a fresh run folder.
+
+def stream_orders_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    from basketlens.streaming import tiles
+    wh = _warehouse(spark, "stream_orders_by_hour")
+    return tiles.run_feed_tiles(spark, folder, wh.root, "user_orders.parquet").orders_by_hour()
+
+
+def stream_retention_counts(spark: SparkSession, folder: str) -> DataFrame:
+    from basketlens.streaming import tiles
+    wh = _warehouse(spark, "stream_retention_counts")
+    return tiles.run_feed_tiles(spark, folder, wh.root, "user_orders.parquet").retention_counts()
+
+
+def stream_basket_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    from basketlens.streaming import tiles
+    wh = _warehouse(spark, "stream_basket_sizes")
+    return tiles.run_line_tiles(spark, folder, wh.root, "order_products_prior.parquet").basket_sizes()
+
+
+def stream_top_products(spark: SparkSession, folder: str) -> DataFrame:
+    from basketlens.streaming import tiles
+    wh = _warehouse(spark, "stream_top_products")
+    line_tiles = tiles.run_line_tiles(spark, folder, wh.root, "order_products_prior.parquet")
+    return line_tiles.top_products(_products(spark, folder))
+
+
+def stream_upload_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    from basketlens.streaming import ingest
+    t = Tables(spark, folder)
+    return ingest.stream_upload_ingest(spark, folder, _warehouse(spark, "stream_upload_ingest"),
+                                       t.user_orders, t.order_products_prior, "upload_lines.parquet")

@@ -1,0 +1,58 @@
+"""Exactly-once bookkeeping for micro-batch sinks.
+
+``foreachBatch`` may replay a micro-batch after a failure.  Every batch
+writes its deltas to fresh folders and then appends one ledger row naming
+them; a replayed epoch that already has a ledger row is skipped, and an
+epoch that failed before its ledger row left only unreferenced folders.
+Readers see exactly the deltas of committed epochs.
+"""
+
+from __future__ import annotations
+
+import time
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+_LEDGER = T.StructType([
+    T.StructField("epoch", T.LongType()),
+    T.StructField("name", T.StringType()),
+    T.StructField("path", T.StringType()),
+])
+
+
+class EpochLog:
+    """Committed per-epoch deltas under one root folder."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _ledger(self) -> DataFrame:
+        try:
+            return self.spark.read.schema(_LEDGER).parquet(f"{self.root}/_ledger")
+        except Exception as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                return self.spark.createDataFrame([], _LEDGER)
+            raise
+
+    def committed(self, epoch: int) -> bool:
+        return self._ledger().where(f"epoch = {int(epoch)}").limit(1).count() > 0
+
+    def commit(self, epoch: int, deltas: dict[str, DataFrame]) -> None:
+        """Write each delta to a fresh folder, then record them all in one ledger file."""
+        rows = []
+        for name, df in deltas.items():
+            path = f"{self.root}/{name}/e-{int(epoch)}-{time.time_ns()}-{uuid.uuid4().hex[:8]}"
+            df.write.mode("errorifexists").parquet(path)
+            rows.append((int(epoch), name, path))
+        (self.spark.createDataFrame(rows, _LEDGER).coalesce(1)
+         .write.mode("append").parquet(f"{self.root}/_ledger"))
+
+    def read(self, name: str, schema: T.StructType) -> DataFrame:
+        """Union of the committed deltas of ``name`` (empty with ``schema`` if none)."""
+        paths = [r["path"] for r in self._ledger().where(f"name = '{name}'").select("path").collect()]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
