@@ -73,9 +73,14 @@ def product_recommendations(lines: DataFrame, k: int = 5, min_orders: int = 2) -
                     F.col("rank").cast("int").alias("rank")))
 
 
-def min_support_for(items: DataFrame, share: float = 0.001, floor: int = 2):
-    """max(floor, ceil(share * distinct orders)) as a scalar column."""
-    n_orders = items.agg(F.count_distinct("order_id")).scalar()
+def order_count(lines: DataFrame):
+    """Distinct order ids of the lines, as a scalar column."""
+    return lines.agg(F.count_distinct("order_id")).scalar()
+
+
+def min_support_for(lines: DataFrame, share: float = 0.001, floor: int = 2):
+    """max(floor, ceil(share * distinct orders of the lines)) as a scalar column."""
+    n_orders = order_count(lines)
     return F.greatest(F.lit(floor).cast("long"), F.ceil(n_orders * F.lit(share)).cast("long"))
 
 
@@ -88,7 +93,7 @@ def frequent_itemsets(lines: DataFrame, share: float = 0.001, floor: int = 2) ->
     frequent pair too.
     """
     items = basket_items(lines)
-    min_support = min_support_for(items, share, floor)
+    min_support = min_support_for(lines, share, floor)
     singles = product_support(items).where(F.col("support") >= min_support)
     kept = items.join(bounded_broadcast(singles.select("product_id")), "product_id", "left_semi")
     order_pairs = _order_pairs(kept)
@@ -124,7 +129,7 @@ def association_rules(lines: DataFrame, share: float = 0.001, floor: int = 2,
     frequent, so the antecedent's support is looked up among the sets.
     """
     sets = frequent_itemsets(lines, share, floor)
-    n_orders = basket_items(lines).agg(F.count_distinct("order_id")).scalar()
+    n_orders = order_count(lines)
     p1, p2, p3 = F.col("product_1"), F.col("product_2"), F.col("product_3")
     pairs = sets.where(F.col("size") == 2)
     triples = sets.where(F.col("size") == 3)

@@ -33,7 +33,7 @@ LEFT JOIN products q ON r.recommended_id = q.product_id"""
 
 _SETS = """items AS (SELECT DISTINCT order_id, product_id FROM order_products_prior WHERE product_id IS NOT NULL),
 params AS (SELECT greatest(2, CAST(ceil(0.001 * count(DISTINCT order_id)) AS BIGINT)) AS min_orders,
-                  count(DISTINCT order_id) AS n_orders FROM items),
+                  count(DISTINCT order_id) AS n_orders FROM order_products_prior),
 s1 AS (SELECT product_id AS p1, count(*) AS support FROM items GROUP BY 1
        HAVING count(*) >= (SELECT min_orders FROM params)),
 f AS (SELECT * FROM items WHERE product_id IN (SELECT p1 FROM s1)),

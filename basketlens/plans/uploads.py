@@ -30,6 +30,7 @@ _LEDGER_SCHEMA = T.StructType([
     T.StructField("lines_inserted", T.LongType()),
     T.StructField("orders_path", T.StringType()),
     T.StructField("lines_path", T.StringType()),
+    T.StructField("keys_path", T.StringType()),
 ])
 
 
@@ -95,6 +96,11 @@ class UploadApplier:
             out = out.unionByName(self.spark.read.parquet(row["orders_path"]))
         return out
 
+    def _upload_keys(self) -> DataFrame | None:
+        """Order ids of every record of the applied batches, inserted or not."""
+        paths = [row["keys_path"] for row in self._applied()]
+        return self.spark.read.parquet(*paths) if paths else None
+
     def lines(self) -> DataFrame:
         """Lines after every applied batch."""
         out = self.base_lines
@@ -115,19 +121,34 @@ class UploadApplier:
         return applied
 
     def _apply_batch(self, uploads: DataFrame, batch: str) -> None:
+        """Insert the batch's new orders, then the batch's lines of orders this job inserted.
+
+        A record is new when its order_id is neither in the orders nor on any
+        record of an earlier batch, so batch-by-batch application equals
+        keeping the first record per order_id over all uploads.
+        """
         valid, _, records = incoming_orders(uploads)
-        new_orders = (valid.join(self.orders().select("order_id"), "order_id", "left_anti")
+        blocked = self.orders().select("order_id")
+        earlier = self._upload_keys()
+        if earlier is not None:
+            blocked = blocked.unionByName(earlier)
+        new_orders = (valid.join(blocked, "order_id", "left_anti")
                       .select("order_id", "user_id", "eval_set", "order_number", "order_dow",
                               "order_hour_of_day", "days_since_prior_order",
                               F.lit(None).cast("timestamp_ntz").alias("loaded_at")))
         orders_path = self.warehouse.stage("orders_delta", new_orders)
+        keys_path = self.warehouse.stage(
+            "upload_keys", records.where(F.col("order_id").isNotNull()).select("order_id").distinct())
         inserted = self.spark.read.parquet(orders_path)
+        inserted_by_job = inserted.select("order_id")
+        for row in self._applied():
+            inserted_by_job = inserted_by_job.unionByName(self.spark.read.parquet(row["orders_path"]).select("order_id"))
         new_lines = (U.parse_order_lines(uploads).drop("file_name", "line_no")
-                     .join(inserted.select("order_id"), "order_id", "left_semi"))
+                     .join(inserted_by_job, "order_id", "left_semi"))
         lines_path = self.warehouse.stage("lines_delta", new_lines)
         files = sorted(r["file_name"] for r in uploads.select("file_name").distinct().collect())
         row = (batch, files, records.count(), inserted.count(),
-               self.spark.read.parquet(lines_path).count(), orders_path, lines_path)
+               self.spark.read.parquet(lines_path).count(), orders_path, lines_path, keys_path)
         (self.spark.createDataFrame([row], _LEDGER_SCHEMA).coalesce(1)
          .write.mode("append").parquet(self._ledger_path))
 

@@ -105,11 +105,13 @@ def test_apply_upload_batch_exactly_once(spark, scratch_dir):
     orders, lines = _base(spark, os.path.join(scratch_dir, "t"))
     up = upload_frame(spark, {"batch-0001/orders.csv": ORDERS_TEXT,
                               "batch-0001/order_products__prior.csv": LINES_TEXT,
-                              "batch-0002/orders.csv": ["h", "904,4,prior,5,1,1,2.0", "900,4,prior,9,1,1,2.0"],
+                              "batch-0002/orders.csv": ["h", "904,4,prior,5,1,1,2.0", "900,4,prior,9,1,1,2.0",
+                                                        "903,6,prior,2,1,1,2.0"],
                               "batch-0002/order_products__prior.csv": ["h", "904,101,1,0"]})
     wh = Warehouse(spark, os.path.join(scratch_dir, "wh"))
     first = {r["table_name"]: tuple(r)[1:] for r in upload_jobs.apply_upload_batch(wh, orders, lines, up).collect()}
-    assert first["user_orders"] == (10, 4, 6, 14)
+    # 903 was first uploaded without an order number, so its later copy is skipped too.
+    assert first["user_orders"] == (10, 4, 7, 14)
     assert first["order_products_prior"] == (14, 4, 0, 18)
     again = {r["table_name"]: tuple(r)[1:] for r in upload_jobs.apply_upload_batch(wh, orders, lines, up).collect()}
     assert again == first
