@@ -60,13 +60,17 @@ def product_recommendations(lines: DataFrame, k: int = 5, min_orders: int = 2) -
     most k partners per product before the final shuffle.
     """
     items = basket_items(lines)
-    pairs = pair_counts(items, min_orders)
+    return recommendations_from_pairs(pair_counts(items, min_orders), product_support(items), k)
+
+
+def recommendations_from_pairs(pairs: DataFrame, support: DataFrame, k: int = 5) -> DataFrame:
+    """Top k partners per product from pair counts (a, b, support) and product support."""
     both = (pairs.select(F.col("a").alias("product_id"), F.col("b").alias("recommended_id"), "support")
             .unionByName(pairs.select(F.col("b").alias("product_id"), F.col("a").alias("recommended_id"),
                                       "support")))
     w = Window.partitionBy("product_id").orderBy(F.col("support").desc(), F.col("recommended_id"))
     top = both.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    orders_of = product_support(items).withColumnRenamed("support", "product_orders")
+    orders_of = support.withColumnRenamed("support", "product_orders")
     return (top.join(orders_of, "product_id", "inner")
             .select("product_id", "recommended_id", F.col("support").alias("pair_orders"),
                     r4("support", "product_orders").alias("confidence"),
@@ -128,7 +132,9 @@ def association_rules(lines: DataFrame, share: float = 0.001, floor: int = 2,
     (support(consequent) / orders).  Every subset of a frequent set is
     frequent, so the antecedent's support is looked up among the sets.
     """
-    sets = frequent_itemsets(lines, share, floor)
+    # The sets feed five rule shapes and two support lookups; a reliable
+    # checkpoint computes them once and cuts the lineage.
+    sets = frequent_itemsets(lines, share, floor).checkpoint()
     n_orders = order_count(lines)
     p1, p2, p3 = F.col("product_1"), F.col("product_2"), F.col("product_3")
     pairs = sets.where(F.col("size") == 2)

@@ -40,7 +40,8 @@ def user_features(orders: DataFrame, lines: DataFrame, products: DataFrame,
 def build_user_features(warehouse: Warehouse, orders_raw: DataFrame, lines: DataFrame,
                         products: DataFrame, cuts: Cuts = DEFAULT_CUTS) -> DataFrame:
     """Rebuild the feature table as a whole and report orders rejected for a missing key."""
-    features = user_features(clean_orders(orders_raw), lines, products, cuts)
+    orders = warehouse.spark.read.parquet(warehouse.stage("clean_orders", clean_orders(orders_raw)))
+    features = user_features(orders, lines, products, cuts)
     staged = {
         "user_features": warehouse.stage("user_features", features),
         "orders_rejected": warehouse.stage("orders_rejected", conform_orders(orders_raw).rejected),

@@ -12,9 +12,14 @@ from basketlens.operators.sequences import running_gap_by_level
 from basketlens.sources.warehouse import Warehouse
 
 
+def staged_clean_orders(warehouse: Warehouse, orders_raw: DataFrame) -> DataFrame:
+    """Deduplicate the feed once and write it, so every table of a job reads the result."""
+    return warehouse.spark.read.parquet(warehouse.stage("clean_orders", clean_orders(orders_raw)))
+
+
 def build_retention_report(warehouse: Warehouse, orders_raw: DataFrame) -> DataFrame:
     """Write the retention tables and the side-by-side report; publish them together."""
-    orders = clean_orders(orders_raw)
+    orders = staged_clean_orders(warehouse, orders_raw)
     tables = {
         "retention_curve": lifetable.retention_curve(orders),
         "lifespan_distribution": lifetable.lifespan_distribution(orders),
@@ -55,7 +60,7 @@ def order_facts(orders: DataFrame, lines: DataFrame, products: DataFrame) -> Dat
 def build_order_facts(warehouse: Warehouse, orders_raw: DataFrame, lines: DataFrame,
                       products: DataFrame) -> DataFrame:
     """Write the order facts table and the orphan lines (lines of unknown orders)."""
-    orders = clean_orders(orders_raw)
+    orders = staged_clean_orders(warehouse, orders_raw)
     staged = {
         "order_facts": warehouse.stage("order_facts", order_facts(orders, lines, products)),
         "orphan_lines": warehouse.stage("orphan_lines",
@@ -65,24 +70,28 @@ def build_order_facts(warehouse: Warehouse, orders_raw: DataFrame, lines: DataFr
     return warehouse.spark.read.parquet(staged["order_facts"])
 
 
-def recommendations_with_names(lines: DataFrame, products: DataFrame, k: int = 5,
-                               min_orders: int = 2) -> DataFrame:
-    """Top-k partners per product with both catalogue names (NULL when uncatalogued)."""
-    recs = affinity.product_recommendations(lines, k, min_orders)
+def with_product_names(recs: DataFrame, products: DataFrame) -> DataFrame:
+    """Attach both catalogue names to recommendation rows (NULL when uncatalogued)."""
     names = bounded_broadcast(products.select("product_id", "product_name"))
     partner = names.select(F.col("product_id").alias("recommended_id"),
                            F.col("product_name").alias("recommended_name"))
-    return (recs.join(names, "product_id", "left").join(bounded_broadcast(partner), "recommended_id", "left")
+    return (recs.join(names, "product_id", "left").join(partner, "recommended_id", "left")
             .select("product_id", "product_name", "recommended_id", "recommended_name", "pair_orders",
                     "confidence", "rank"))
 
 
-def build_recommendations(warehouse: Warehouse, lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Write the pairs table and replace the recommendation table as a whole."""
-    pairs_path = warehouse.stage("product_pairs", affinity.product_pairs(lines))
-    recs_path = warehouse.stage("recommendations", recommendations_with_names(lines, products))
+def build_recommendations(warehouse: Warehouse, lines: DataFrame, products: DataFrame, k: int = 5,
+                          min_orders: int = 2) -> DataFrame:
+    """Write the pairs table, then rank partners from it and replace the recommendation table."""
+    spark = warehouse.spark
+    pairs_path = warehouse.stage("product_pairs", affinity.product_pairs(lines, min_orders))
+    pairs = spark.read.parquet(pairs_path).select(
+        F.col("product_a").alias("a"), F.col("product_b").alias("b"), F.col("pair_orders").alias("support"))
+    support = affinity.product_support(affinity.basket_items(lines))
+    recs = with_product_names(affinity.recommendations_from_pairs(pairs, support, k), products)
+    recs_path = warehouse.stage("recommendations", recs)
     warehouse.publish({"product_pairs": pairs_path, "recommendations": recs_path})
-    return warehouse.spark.read.parquet(recs_path)
+    return spark.read.parquet(recs_path)
 
 
 def chart_series(orders: DataFrame, lines: DataFrame, top_pairs: int = 20) -> DataFrame:
@@ -105,6 +114,7 @@ def chart_series(orders: DataFrame, lines: DataFrame, top_pairs: int = 20) -> Da
 
 def export_chart_series(warehouse: Warehouse, orders_raw: DataFrame, lines: DataFrame) -> DataFrame:
     """Write the chart series, one folder per chart, and return them."""
-    path = warehouse.stage("chart_series", chart_series(clean_orders(orders_raw), lines), partition_by=["chart"])
+    orders = staged_clean_orders(warehouse, orders_raw)
+    path = warehouse.stage("chart_series", chart_series(orders, lines), partition_by=["chart"])
     warehouse.publish({"chart_series": path})
     return warehouse.spark.read.parquet(path).select("chart", "x", "x2", "y")

@@ -79,7 +79,8 @@ class Warehouse:
 
     def stage_buckets(self, name: str, df: DataFrame, bucket_col: str = "bucket") -> dict[str, str]:
         """Stage ``df`` partitioned by ``bucket_col``; return pointer names to bucket paths."""
-        path = self.stage(name, df, partition_by=[bucket_col])
+        # One task per bucket, so each bucket folder holds one file.
+        path = self.stage(name, df.repartition(F.col(bucket_col)), partition_by=[bucket_col])
         buckets = [r[0] for r in self.spark.read.parquet(path).select(bucket_col).distinct().collect()]
         return {f"{name}/{bucket_col}={b}": f"{path}/{bucket_col}={b}" for b in buckets}
 
