@@ -56,7 +56,7 @@ def assemble_master(orders_p: DataFrame, basket_p: DataFrame, cuts: Cuts = DEFAU
         F.col("lifespan").alias("recency_net"),
         F.when(F.col("lifespan") != 0, F.col("total_orders") / F.col("lifespan")).alias("order_frequency_rate"),
         F.when(F.col("max_order_gap") >= cuts.churn_days, 1).otherwise(0).cast("int").alias("churned"),
-        "mean_known_gap", "hour_sum", "hour_count", "matched_lines", "max_level_with_lines",
+        "mean_known_gap", "hour_sum", "hour_count", "matched_products", "max_level_with_lines",
     )
 
 

@@ -36,11 +36,17 @@ def lines_of_orders(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def basket_profile(orders: DataFrame, lines: DataFrame, products: DataFrame | None = None) -> DataFrame:
-    """Per user with lines: items, reorders, distinct counts, matched lines.
+    """Per user with lines: items, reorders, distinct counts, catalogued products.
 
     Products are left-joined: item counts include unknown products while the
     department and aisle counts only see lines whose product is catalogued.
     They are NULL when no line of the user matches a product.
+
+    Two partial aggregations replace one aggregation with five distinct
+    counts: per (user, order) for items, reorders and baskets, and per
+    (user, product) for the distinct product, department and aisle counts
+    (department and aisle follow from the product).  Both reduce rows before
+    their shuffle, and neither collects a user's lines in one place.
     """
     joined = lines_of_orders(orders, lines)
     if products is not None:
@@ -51,24 +57,33 @@ def basket_profile(orders: DataFrame, lines: DataFrame, products: DataFrame | No
         joined = joined.select("*", F.lit(None).cast("int").alias("department_id"),
                                F.lit(None).cast("int").alias("aisle_id"),
                                F.lit(None).cast("boolean").alias("_known"))
-    agg = joined.groupBy("user_id").agg(
-        F.count("product_id").alias("total_products"),
-        F.count_distinct("product_id").alias("unique_products"),
-        F.count_distinct("order_id").alias("total_order_check"),
-        F.sum("reordered").cast("long").alias("reordered_sum"),
-        F.count("_known").alias("matched_lines"),
-        F.count_distinct("department_id").alias("departments"),
-        F.count_distinct("aisle_id").alias("aisles"),
-        F.max("order_number").alias("max_level_with_lines"),
-    )
-    matched = F.col("matched_lines") > 0
+    per_order = (joined.groupBy("user_id", "order_id")
+                 .agg(F.count("product_id").alias("items"), F.sum("reordered").alias("reordered"),
+                      F.max("order_number").alias("order_number"))
+                 .groupBy("user_id")
+                 .agg(F.sum("items").alias("total_products"),
+                      F.count(F.lit(1)).alias("total_order_check"),
+                      F.sum("reordered").cast("long").alias("reordered_sum"),
+                      F.max("order_number").alias("max_level_with_lines")))
+    per_product = (joined.where(F.col("product_id").isNotNull())
+                   .groupBy("user_id", "product_id")
+                   .agg(F.max("department_id").alias("department_id"), F.max("aisle_id").alias("aisle_id"),
+                        F.max("_known").alias("_known"))
+                   .groupBy("user_id")
+                   .agg(F.count(F.lit(1)).alias("unique_products"),
+                        F.count("_known").alias("matched_products"),
+                        F.count_distinct("department_id").alias("departments"),
+                        F.count_distinct("aisle_id").alias("aisles")))
+    agg = per_order.join(per_product, "user_id", "left")
+    matched = F.coalesce(F.col("matched_products"), F.lit(0)) > 0
     return agg.select(
-        "user_id", "total_products", "unique_products", "total_order_check",
+        "user_id", "total_products", F.coalesce("unique_products", F.lit(0)).alias("unique_products"),
+        "total_order_check",
         r4("total_products", "total_order_check").alias("avg_basket_size"),
         r4("reordered_sum", "total_products").alias("reorder_ratio"),
         F.when(matched, F.col("departments")).alias("unique_department"),
         F.when(matched, F.col("aisles")).alias("unique_aisle"),
-        "matched_lines", "max_level_with_lines",
+        F.coalesce("matched_products", F.lit(0)).alias("matched_products"), "max_level_with_lines",
     )
 
 

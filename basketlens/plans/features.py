@@ -25,7 +25,7 @@ def user_features(orders: DataFrame, lines: DataFrame, products: DataFrame,
                   cuts: Cuts = DEFAULT_CUTS) -> DataFrame:
     """Master features, mean hour, the four segment labels and the favourite department."""
     m = user_master_frame(orders, lines, products, cuts)
-    in_segments = F.col("total_order_check").isNotNull() & (F.col("matched_lines") > 0)
+    in_segments = F.col("total_order_check").isNotNull() & (F.col("matched_products") > 0)
     fav = favourite_department(orders, lines, products)
     return (m.join(fav, "user_id", "left").select(
         *MASTER_COLUMNS,

@@ -71,9 +71,17 @@ class UploadApplier:
     def __init__(self, warehouse: Warehouse, base_orders_raw: DataFrame, base_lines: DataFrame):
         self.warehouse = warehouse
         self.spark: SparkSession = warehouse.spark
-        self.base_orders = clean_orders(base_orders_raw).select(*FEED_COLUMNS)
+        self.base_orders = self._clean_base(base_orders_raw)
         self.base_lines = base_lines
 
+    def _clean_base(self, base_orders_raw: DataFrame) -> DataFrame:
+        """The deduplicated base orders, written once per warehouse and reused on restart."""
+        path = self.warehouse.current().get("base_orders")
+        if path is None:
+            path = self.warehouse.stage("base_orders", clean_orders(base_orders_raw).select(*FEED_COLUMNS))
+            self.warehouse.publish({"base_orders": path})
+        return self.spark.read.parquet(path)
+
     @property
     def _ledger_path(self) -> str:
         return f"{self.warehouse.root}/upload_ledger"
