@@ -70,10 +70,14 @@ def churn_prediction(warehouse: Warehouse, orders_raw: DataFrame, lines: DataFra
     return spark.read.parquet(staged["churn_scores"])
 
 
-def _standardised(master: DataFrame, columns: list[str]) -> DataFrame:
-    """Features with NULL as 0, each scaled to mean 0 and population deviation 1."""
-    filled = master.select("user_id", *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c)
-                                        for c in columns])
+def _filled(master: DataFrame, columns: list[str]) -> DataFrame:
+    """The feature columns as doubles with NULL as 0."""
+    return master.select("user_id", *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c)
+                                      for c in columns])
+
+
+def _standardised(filled: DataFrame, columns: list[str]) -> DataFrame:
+    """Filled features, each scaled to mean 0 and population deviation 1."""
     stats = filled.agg(*[F.avg(c).alias(f"m_{c}") for c in columns],
                        *[F.stddev_pop(c).alias(f"s_{c}") for c in columns]).first()
     scaled = []
@@ -105,8 +109,10 @@ def customer_segmentation_model(warehouse: Warehouse, orders_raw: DataFrame, lin
     """
     spark = warehouse.spark
     master = user_master_features(clean_orders(orders_raw), lines, products)
-    z = _standardised(master, SEGMENT_FEATURES)
-    z = spark.read.parquet(warehouse.stage("segmentation_features", z))
+    # Written once: the scaling statistics, the scaled features and the raw
+    # cluster means all read this table instead of recomputing the features.
+    filled = spark.read.parquet(warehouse.stage("segmentation_inputs", _filled(master, SEGMENT_FEATURES)))
+    z = _standardised(filled, SEGMENT_FEATURES)
     vectors = VectorAssembler(inputCols=SEGMENT_FEATURES, outputCol="features").transform(z)
     model = KMeans(k=k, seed=seed, maxIter=100, tol=0.0, featuresCol="features").fit(vectors)
     centres = {i: [float(v) for v in c] for i, c in enumerate(model.clusterCenters())}
@@ -129,9 +135,7 @@ def customer_segmentation_model(warehouse: Warehouse, orders_raw: DataFrame, lin
     centre_rows = [(i, *centres[i]) for i in sorted(centres)]
     centre_df = spark.createDataFrame(
         centre_rows, "cluster int, " + ", ".join(f"{c} double" for c in SEGMENT_FEATURES))
-    raw_means = (master.select("user_id", *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c)
-                                            for c in SEGMENT_FEATURES])
-                 .join(members.select("user_id", "cluster"), "user_id")
+    raw_means = (filled.join(members.select("user_id", "cluster"), "user_id")
                  .groupBy("cluster").agg(F.count(F.lit(1)).alias("members"),
                                          *[F.avg(c).alias(f"mean_{c}") for c in SEGMENT_FEATURES]))
     staged = {"segment_members": warehouse.stage("segment_members", members),

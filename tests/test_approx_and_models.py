@@ -91,9 +91,9 @@ def test_segmentation_is_a_fixed_point(spark, folder):
     members = Q.customer_segmentation_model(spark, folder)
     t = Tables(spark, folder)
     from basketlens.operators.features import user_master_features
-    from basketlens.plans.models import _standardised
-    z = _standardised(user_master_features(clean_orders(t.user_orders), t.order_products_prior, t.products),
-                      SEGMENT_FEATURES)
+    from basketlens.plans.models import _filled, _standardised
+    master = user_master_features(clean_orders(t.user_orders), t.order_products_prior, t.products)
+    z = _standardised(_filled(master, SEGMENT_FEATURES), SEGMENT_FEATURES)
     joined = z.join(members, "user_id")
     centres = {r["cluster"]: [r[c] for c in SEGMENT_FEATURES]
                for r in joined.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in SEGMENT_FEATURES]).collect()}
