@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from basketlens.functions.joins import rows_not_in
 from basketlens.operators.conform import clean_orders
 from basketlens.sources import uploads as U
 from basketlens.sources.schemas import ORDERS_FEED
@@ -58,7 +59,7 @@ def merge_order_upload(existing_raw: DataFrame, uploads: DataFrame) -> Merged:
     """Existing orders plus upload records whose order_id is new; existing rows never change."""
     existing = clean_orders(_with_source(existing_raw))
     valid, quarantine, _ = incoming_orders(uploads)
-    new = (valid.join(existing.select("order_id"), "order_id", "left_anti")
+    new = (rows_not_in(valid, existing, ["order_id"])
            .select("order_id", "user_id", "eval_set", "order_number", "order_dow", "order_hour_of_day",
                    "days_since_prior_order", F.lit(None).cast("timestamp_ntz").alias("loaded_at"),
                    F.lit("upload").alias("source")))
@@ -104,6 +105,11 @@ class UploadApplier:
             out = out.unionByName(self.spark.read.parquet(row["orders_path"]))
         return out
 
+    def inserted_orders(self) -> DataFrame | None:
+        """Orders inserted by the applied batches (none of them is a base order)."""
+        paths = [row["orders_path"] for row in self._applied()]
+        return self.spark.read.parquet(*paths) if paths else None
+
     def _upload_keys(self) -> DataFrame | None:
         """Order ids of every record of the applied batches, inserted or not."""
         paths = [row["keys_path"] for row in self._applied()]
@@ -140,7 +146,7 @@ class UploadApplier:
         earlier = self._upload_keys()
         if earlier is not None:
             blocked = blocked.unionByName(earlier)
-        new_orders = (valid.join(blocked, "order_id", "left_anti")
+        new_orders = (rows_not_in(valid, blocked, ["order_id"])
                       .select("order_id", "user_id", "eval_set", "order_number", "order_dow",
                               "order_hour_of_day", "days_since_prior_order",
                               F.lit(None).cast("timestamp_ntz").alias("loaded_at")))

@@ -81,7 +81,9 @@ class Warehouse:
         """Stage ``df`` partitioned by ``bucket_col``; return pointer names to bucket paths."""
         # One task per bucket, so each bucket folder holds one file.
         path = self.stage(name, df.repartition(F.col(bucket_col)), partition_by=[bucket_col])
-        buckets = [r[0] for r in self.spark.read.parquet(path).select(bucket_col).distinct().collect()]
+        # With the schema given, an empty frame (no bucket folders) lists no buckets.
+        written = self.spark.read.schema(df.schema).parquet(path)
+        buckets = [r[0] for r in written.select(bucket_col).distinct().collect()]
         return {f"{name}/{bucket_col}={b}": f"{path}/{bucket_col}={b}" for b in buckets}
 
     def read_buckets(self, name: str) -> DataFrame | None:

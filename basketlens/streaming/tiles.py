@@ -9,7 +9,7 @@ count once, so a restart resumes without losing or double-counting rows.
 The orders feed re-sends orders, so feed tiles keep the first arrival per
 order_id: the batch is reduced to its earliest row per order, and orders
 already seen in earlier epochs are dropped with an anti-join against the
-committed first arrivals (see :func:`_unseen`).
+committed first arrivals (see :func:`~basketlens.functions.joins.rows_not_in`).
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from basketlens.functions.joins import bounded_broadcast
+from basketlens.functions.joins import bounded_broadcast, rows_not_in
 from basketlens.operators.conform import dedupe_orders
 from basketlens.sources.schemas import ORDER_LINES, ORDERS_FEED
 from basketlens.streaming.log import EpochLog
@@ -73,11 +73,11 @@ class FeedTiles:
         first = (dedupe_orders(batch.select(*[f.name for f in ORDERS_FEED.fields]))
                  .select(*[f.name for f in _FIRST.fields]))
         first = self.spark.read.parquet(_persist(self.log, epoch, first))
-        new = _unseen(first, self.first_arrivals(), ["order_id"])
+        new = rows_not_in(first, self.first_arrivals(), ["order_id"])
         new = self.spark.read.parquet(_persist(self.log, epoch, new))
         valid = new.where(F.col("user_id").isNotNull() & F.col("order_number").isNotNull())
         hours = valid.groupBy("order_hour_of_day").agg(F.count(F.lit(1)).alias("orders"))
-        pairs = _unseen(valid.select("order_number", "user_id").distinct(),
+        pairs = rows_not_in(valid.select("order_number", "user_id").distinct(),
                         self.log.read("user_levels", _PAIRS), ["order_number", "user_id"])
         self.log.commit(epoch, {"first_arrivals": new, "hour_counts": hours, "user_levels": pairs})
 
@@ -90,19 +90,6 @@ class FeedTiles:
                 .agg(F.count(F.lit(1)).alias("user_with_this_order")).orderBy("order_number"))
 
 
-def _unseen(batch: DataFrame, history: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of ``batch`` whose keys are not in ``history``.
-
-    The history grows with the feed while a micro-batch stays small, so the
-    history is first reduced to the keys the batch carries by a semi-join
-    against the broadcast batch keys (a scan of the history without a
-    shuffle), and only that small remainder is anti-joined with the batch.
-    A batch beyond the broadcast bound falls back to a shuffled semi-join.
-    """
-    seen = history.select(*keys).join(bounded_broadcast(batch.select(*keys)), keys, "left_semi")
-    return batch.join(seen, keys, "left_anti")
-
-
 def _persist(log: EpochLog, epoch: int, df: DataFrame) -> str:
     """Stage a batch-local intermediate so later steps of the batch reuse it."""
     path = f"{log.root}/_staging/e-{int(epoch)}-{uuid.uuid4().hex}"

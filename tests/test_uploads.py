@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import math
 import os
 
 import pytest
 from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
 
+from basketlens.operators.conform import clean_orders
+from basketlens.operators.features import MASTER_COLUMNS, user_master_features
+from basketlens.plans import features as feature_jobs
 from basketlens.plans import load, uploads as upload_jobs
 from basketlens.sources import uploads as U
 from basketlens.sources.schemas import UPLOAD_LINES
@@ -117,3 +121,42 @@ def test_apply_upload_batch_exactly_once(spark, scratch_dir):
     assert again == first
     applier = upload_jobs.UploadApplier(wh, orders, lines)
     assert applier.orders().count() == 14 and applier.lines().count() == 18
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-12, abs_tol=1e-12)
+    return a == b
+
+
+def _same_row(a: tuple, b: tuple) -> bool:
+    return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+
+
+def test_incremental_refresh_equals_full_rebuild(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "t")
+    orders, lines = _base(spark, folder)
+    products = spark.read.parquet(os.path.join(folder, "products.parquet"))
+    up = upload_frame(spark, {"batch-0001/orders.csv": ORDERS_TEXT,
+                              "batch-0001/order_products__prior.csv": LINES_TEXT,
+                              "batch-0002/orders.csv": ["h", "904,4,prior,5,1,1,2.0", "905,77,prior,1,3,7,"],
+                              "batch-0002/order_products__prior.csv": ["h", "904,101,1,0", "905,100,1,0"]})
+    wh = Warehouse(spark, os.path.join(scratch_dir, "wh"))
+
+    def rows(df):
+        return {r["user_id"]: tuple(r[c] for c in MASTER_COLUMNS) for r in df.collect()}
+
+    before = rows(user_master_features(clean_orders(orders), lines, products))
+    changed = rows(feature_jobs.refresh_features_incremental(wh, orders, lines, products, up))
+    applier = upload_jobs.UploadApplier(wh, orders, lines)
+    full = rows(user_master_features(applier.orders(), applier.lines(), products))
+    stored = rows(wh.read_buckets("user_master_features"))
+    # The merged table equals a rebuild over the orders and lines after the uploads.
+    assert stored.keys() == full.keys()
+    assert all(_same_row(stored[u], full[u]) for u in full)
+    # Exactly the users whose rows differ from before (or are new) are reported.
+    expected = {u for u in full if u not in before or not _same_row(before[u], full[u])}
+    assert set(changed) == expected and {77, 4} <= expected
+    assert all(_same_row(changed[u], full[u]) for u in changed)
+    # A rerun applies no batch again and reports no change.
+    assert feature_jobs.refresh_features_incremental(wh, orders, lines, products, up).count() == 0
