@@ -141,7 +141,13 @@ class UploadApplier:
         record of an earlier batch, so batch-by-batch application equals
         keeping the first record per order_id over all uploads.
         """
-        valid, _, records = incoming_orders(uploads)
+        # Parsed once and written, so the new orders, the keys and the record
+        # count below read the parsed rows instead of parsing the text again.
+        records = U.parse_order_records(uploads).drop("line")
+        records = self.spark.read.schema(records.schema).parquet(
+            self.warehouse.stage("upload_records", records))
+        valid = U.first_record_per_order(records).where(
+            F.col("user_id").isNotNull() & F.col("order_number").isNotNull())
         blocked = self.orders().select("order_id")
         earlier = self._upload_keys()
         if earlier is not None:
