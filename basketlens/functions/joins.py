@@ -22,14 +22,16 @@ def bounded_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
     return F.broadcast(dim) if n <= max_rows else dim
 
 
-def rows_not_in(small: DataFrame, history: DataFrame, keys: list[str]) -> DataFrame:
+def rows_not_in(small: DataFrame, history: DataFrame, keys: list[str],
+                max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Rows of ``small`` whose keys do not occur in the much larger ``history``.
 
     A plain anti-join would shuffle the whole history by key.  Instead the
     history is first reduced to the keys ``small`` carries by a semi-join
     against the broadcast keys of ``small`` (the history is scanned in place,
     only its key columns read), and only that remainder is anti-joined with
-    ``small``.  Beyond the broadcast bound the semi-join is a shuffle join.
+    ``small``.  Beyond ``max_rows`` the semi-join is a shuffle join.  Rows of
+    ``small`` with a NULL key never match, as in an anti-join.
     """
-    seen = history.select(*keys).join(bounded_broadcast(small.select(*keys)), keys, "left_semi")
+    seen = history.select(*keys).join(bounded_broadcast(small.select(*keys), max_rows), keys, "left_semi")
     return small.join(seen, keys, "left_anti")
