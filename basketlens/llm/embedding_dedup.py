@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import PCA, Bucketizer
+from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from basketlens.llm.components import connected_components
 from basketlens.llm.staging import Stages
 from basketlens.llm.tiles import smallest_reachable
-from basketlens.llm.vectors import matrix, number_vectors
+from basketlens.llm.vectors import cut_along, matrix, number_vectors
 
 TILE_ROWS = 5000
 STEP = 16  # coordinates that are added between two checks of the bound
@@ -66,22 +66,13 @@ def _tiled(vectors: DataFrame, axis: np.ndarray, threshold: float) -> DataFrame:
     Two unit vectors with a cosine of at least t are at most sqrt(2 - 2t)
     apart, so tiles further apart than that along the first axis have no links.
     """
-    along = F.aggregate(F.zip_with("vector", F.lit(axis.tolist()), lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)
-    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x))
-    # A trifle by row number spreads equal vectors over tiles.
-    spread = F.pmod(F.xxhash64("row"), F.lit(1_000_000)) * 1e-15
-    placed = vectors.withColumn("along", along / length + spread)
-    count = vectors.count()
-    parts = -(-count // TILE_ROWS)
-    cuts = sorted(set(placed.approxQuantile("along", [k / parts for k in range(1, parts)], 0.1 / parts))) if parts > 1 else []
+    tiled, cuts = cut_along(vectors, axis, TILE_ROWS)
     starts, ends = np.array([-np.inf, *cuts]), np.array([*cuts, np.inf])
     reach = np.sqrt(2 - 2 * threshold) + 1e-6
     partners = [(k, int(np.searchsorted(ends, starts[k] - reach)), int(np.searchsorted(starts, ends[k] + reach, "right")) - 1)
                 for k in range(len(starts))]
     near = vectors.sparkSession.createDataFrame(partners, "tile int, nearest int, furthest int")
-    numbered = Bucketizer(splits=[-np.inf, *cuts, np.inf], inputCol="along", outputCol="part").transform(placed) \
-        if cuts else placed.withColumn("part", F.lit(0))
-    return numbered.select("row", "vector", F.col("part").cast("int").alias("tile")).join(F.broadcast(near), "tile").select(
+    return tiled.join(F.broadcast(near), "tile").select(
         "row", "vector", "tile", F.explode(F.sequence("nearest", "furthest")).alias("other"))
 
 

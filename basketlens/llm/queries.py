@@ -11,6 +11,7 @@ from basketlens.llm import (
     license_scan,
     line_dedup,
     mixing,
+    neighbours,
     ngram_join,
     toxicity,
     url_filter,
@@ -47,6 +48,11 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return encoded.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
 
 
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest embeddings by inner product for one embedding in twenty."""
+    return neighbours.nearest_vectors(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """All pages written to WARC archives and read back."""
     archives = f"{run_folder(spark, 'warc')}/archives"
