@@ -11,12 +11,15 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import cached_property
 
+import ahocorasick
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Words of each class, in lower case.
@@ -29,9 +32,10 @@ REPORTS = ["said", "says", "wrote", "writes", "claimed", "claims", "quoted", "re
 FACTORS = {"I": 1.0, "D": 1.5, "T": 0.0, "K": 1.5, "x": 0.2}
 THREAT_WEIGHT = 3.0
 SHORTEST_STEM, LONGEST_STEM = 3, 8
+CLAUSE_ENDS = ".!?;:\n"
 
 _WORD = re.compile(r"\w+(?:'\w+)?")
-_CLAUSE_END = re.compile(r"[.!?;:\n]+")
+_CLAUSE_END = re.compile(f"[{CLAUSE_ENDS}]")
 _REPORTED = re.compile(r"R.*", re.S)
 _DENIED = re.compile(r"N[^IT]{0,2}[IT]")
 _DIRECTED = re.compile(r"Y[^IT]{0,3}[IT]|[IT][^IT]{0,2}Y")
@@ -57,9 +61,13 @@ class Grammar:
         return {word: symbol for symbol, words in lists for word in words}
 
     @cached_property
-    def _hit(self) -> re.Pattern:
-        stems = sorted(re.escape(e[:-1]) + r"\b" if e[-1] == "$" else re.escape(e) for e in self.insults)
-        return re.compile(r"\b(?:" + "|".join([*stems, *(rf"{w}\b" for w in THREATS)]) + ")")
+    def _automaton(self) -> ahocorasick.Automaton:
+        """Finds the insults and threats of a text in one pass, inside other words too."""
+        automaton = ahocorasick.Automaton()
+        for entry in [*self.insults, *THREATS]:
+            automaton.add_word(entry.removesuffix("$"), len(entry.removesuffix("$")))
+        automaton.make_automaton()
+        return automaton
 
     def weight(self, word: str) -> float:
         """The largest weight of the entries that fit a word; 0 if it isn't an insult."""
@@ -69,15 +77,13 @@ class Grammar:
     def evidence(self, text: str) -> float:
         """The sum of what the matched clauses of a text weigh."""
         text = text.lower()
-        total, end = 0.0, -1
-        for hit in self._hit.finditer(text):
-            if hit.start() < end:
+        total, end = 0.0, 0
+        for last, size in self._automaton.iter(text):
+            if last < end or (last >= size and _WORD.match(text[last - size])):
                 continue
-            # The clause around the hit begins after the last end of one, and no earlier than the one before.
-            start = max(end, 0)
-            for mark in _CLAUSE_END.finditer(text, start, hit.start()):
-                start = mark.end()
-            stop = _CLAUSE_END.search(text, hit.end())
+            # A clause begins after the last end of one before the hit, and no earlier than the clause before.
+            start = max(end, *(text.rfind(mark, end, last) + 1 for mark in CLAUSE_ENDS))
+            stop = _CLAUSE_END.search(text, last)
             end = stop.start() if stop else len(text)
             total += self._clause(_WORD.findall(text, start, end))
         return total
@@ -93,12 +99,19 @@ class Grammar:
         return 1 / (1 + math.exp(-min(self.prior + self.evidence(text), 50.0)))
 
 
-def _entries(text: Column) -> Column:
-    """The distinct words (marked ``$``) and word stems of a text."""
-    words = F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"([\p{L}\p{N}_]+)"), F.lit(1)))
-    stems = F.flatten(F.transform(words, lambda w: F.transform(
-        F.sequence(F.lit(SHORTEST_STEM), F.lit(LONGEST_STEM)), lambda n: F.when(F.length(w) >= n, F.substring(w, 1, n)))))
-    return F.array_distinct(F.concat(F.transform(words, lambda w: F.concat(w, F.lit("$"))), F.array_compact(stems)))
+def _count_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many toxic and clean texts each word (marked ``$``) and word stem occurs; the empty entry is in all."""
+    for batch in batches:
+        counts = (Counter(), Counter())
+        for toxic, text in zip(batch.column("toxic").to_pylist(), batch.column("text")):
+            words = set(_WORD.findall((text.as_py() or "").lower()))
+            entries = {word + "$" for word in words}
+            for size in range(SHORTEST_STEM, LONGEST_STEM + 1):
+                entries |= {word[:size] for word in words if len(word) >= size}
+            counts[toxic].update(entries | {""})
+        names = list(counts[0] | counts[1])
+        yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), *(
+            pa.array([counts[toxic][name] for name in names], pa.int64()) for toxic in (1, 0))], names=["entry", "toxic", "clean"])
 
 
 def fit_grammar(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
@@ -120,9 +133,8 @@ def fit_grammar(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: s
     marked = marked.where(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < share * 1_000_000)
     sample = docs.select(docs[key].alias("key"), docs[text].alias("text")).join(
         F.broadcast(marked.withColumnRenamed(key, "key")), "key")
-    counts = (sample.select("toxic", F.explode(F.array_append(_entries(F.coalesce("text", F.lit(""))), F.lit("")))
-                            .alias("entry"))
-              .groupBy("entry").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")))
+    counts = sample.select("toxic", "text").mapInArrow(_count_entries, "entry string, toxic bigint, clean bigint").groupBy(
+        "entry").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     total = counts.where("entry = ''").first()
     if total is None or not total["toxic"] or not total["clean"]:
         return Grammar()
