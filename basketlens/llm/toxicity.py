@@ -22,6 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketlens.llm.staging import Stages
+
 # Words of each class, in lower case.
 THREATS = ["kill", "hurt", "destroy", "punch", "stab", "shoot", "burn", "beat", "strangle", "murder"]
 TARGETS = ["you", "your", "yourself", "u", "he", "him", "she", "her", "they", "them", "people", "everyone"]
@@ -122,8 +124,8 @@ def fit_grammar(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: s
     key, so the sample can be broadcast.  A key labelled more than once counts
     as toxic if half of its labels say so; NULL keys and labels are ignored.
 
-    An entry is kept if more of the texts that hold it are toxic than chance
-    explains, even for the luckiest of all entries.  Of a word and its stems,
+    An entry is kept if over 20 times as many toxic as clean texts hold it, and
+    more than chance explains even for the luckiest of all entries.  Of a word and its stems,
     the shortest is kept that no longer one replaces.  Without labels the
     grammar knows threats only.
     """
@@ -133,8 +135,9 @@ def fit_grammar(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: s
     marked = marked.where(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < share * 1_000_000)
     sample = docs.select(docs[key].alias("key"), docs[text].alias("text")).join(
         F.broadcast(marked.withColumnRenamed(key, "key")), "key")
-    counts = sample.select("toxic", "text").mapInArrow(_count_entries, "entry string, toxic bigint, clean bigint").groupBy(
-        "entry").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    counts = Stages(docs, "toxicity").put(
+        sample.select("toxic", "text").mapInArrow(_count_entries, "entry string, toxic bigint, clean bigint")
+        .groupBy("entry").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
     total = counts.where("entry = ''").first()
     if total is None or not total["toxic"] or not total["clean"]:
         return Grammar()
@@ -144,7 +147,7 @@ def fit_grammar(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: s
     t, c = F.col("toxic"), F.col("clean")
     gain = (t * (F.log(t / (t + c)) - base) + F.when(c > 0, c * (F.log(c / (t + c)) - math.log(clean / (toxic + clean))))
             .otherwise(0.0))
-    telling = counts.where((F.col("entry") != "") & (t > 4 * c) & (gain > math.log(toxic + clean) + 8))
+    telling = counts.where((F.col("entry") != "") & (t > 20 * c) & (gain > math.log(toxic + clean) + 8))
     found = {r["entry"]: (r["toxic"], r["clean"]) for r in telling.toLocalIterator()}
     kept: dict[str, float] = {}
     for entry in sorted(found, key=lambda e: (len(e.rstrip("$")), e.endswith("$"), e)):
