@@ -97,15 +97,21 @@ def _nearest(columns: list[str], centres: dict[int, list[float]]) -> tuple[Colum
     return best["cluster"], F.sqrt(best["d2"])
 
 
+def _squared_distance(columns: list[str], centre: Column) -> Column:
+    """Squared distance to a centre that differs by row."""
+    return sum(((F.col(c) - centre[i]) ** 2 for i, c in enumerate(columns)), F.lit(0.0))
+
+
 def customer_segmentation_model(warehouse: Warehouse, orders_raw: DataFrame, lines: DataFrame,
-                                products: DataFrame, k: int = 5, seed: int = 42,
-                                max_refinements: int = 50) -> DataFrame:
+                                products: DataFrame, k: int = 5, seed: int = 42) -> DataFrame:
     """Cluster users into k groups on standardised behaviour features.
 
     Spark ML's k-means gives the starting centres; Lloyd steps in plain
-    DataFrame expressions then run until no user changes cluster, so every
-    centre is the mean of its members and every user sits at its nearest
-    centre.  Each step is one distributed pass with a lineage cut.
+    DataFrame expressions then run until no other centre is nearer to any user
+    by more than a trifle, so every centre is the mean of its members.  That
+    ends, as each step brings the users nearer to their centres.  A cluster that
+    loses all its members starts again at the user furthest from a centre.
+    Each step is one distributed pass with a lineage cut.
     """
     spark = warehouse.spark
     master = user_master_features(clean_orders(orders_raw), lines, products)
@@ -118,20 +124,24 @@ def customer_segmentation_model(warehouse: Warehouse, orders_raw: DataFrame, lin
     centres = {i: [float(v) for v in c] for i, c in enumerate(model.clusterCenters())}
     cluster, _ = _nearest(SEGMENT_FEATURES, centres)
     assigned = z.withColumn("cluster", cluster).checkpoint()
-    for _ in range(max_refinements):
+    while True:
         means = assigned.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in SEGMENT_FEATURES]).collect()
-        new_centres = {r["cluster"]: [r[c] for c in SEGMENT_FEATURES] for r in means}
-        # A cluster left without members keeps its previous centre.
-        centres = {i: new_centres.get(i, centres[i]) for i in centres}
-        cluster, _ = _nearest(SEGMENT_FEATURES, centres)
-        moved = assigned.withColumn("next", cluster)
-        changes = moved.where(F.col("next") != F.col("cluster")).count()
-        if changes == 0:
+        centres = {r["cluster"]: [r[c] for c in SEGMENT_FEATURES] for r in means}
+        cluster, distance = _nearest(SEGMENT_FEATURES, centres)
+        own = F.sqrt(_squared_distance(SEGMENT_FEATURES, F.create_map(*[x for i, centre in centres.items() for x in (
+            F.lit(i), F.array(*map(F.lit, centre)))])[F.col("cluster")]))
+        moved = assigned.withColumn("next", F.when(own - distance > 1e-9, cluster).otherwise(F.col("cluster")))
+        empty = sorted(set(range(k)) - set(centres))
+        if empty:
+            # One user each, unless all users already sit on their centres.
+            far = moved.withColumn("d", distance).where("d > 0").orderBy(F.col("d").desc(), "user_id").limit(1).collect()
+            if far:
+                moved = moved.withColumn("next", F.when(F.col("user_id") == far[0]["user_id"], empty[0]).otherwise(F.col("next")))
+        if moved.where(F.col("next") != F.col("cluster")).isEmpty():
             break
         assigned = moved.select("user_id", *SEGMENT_FEATURES, F.col("next").alias("cluster")).checkpoint()
-    _, distance = _nearest(SEGMENT_FEATURES, centres)
     members = assigned.select("user_id", F.col("cluster").cast("int").alias("cluster"),
-                              distance.alias("distance"))
+                              own.alias("distance"))
     centre_rows = [(i, *centres[i]) for i in sorted(centres)]
     centre_df = spark.createDataFrame(
         centre_rows, "cluster int, " + ", ".join(f"{c} double" for c in SEGMENT_FEATURES))

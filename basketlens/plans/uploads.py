@@ -1,10 +1,10 @@
-"""Applying uploads to the orders and lines tables, each batch exactly once.
+"""Applying uploads to the orders and lines tables, each file exactly once.
 
-Inserted rows are written as per-batch delta versions; a ledger row per
-batch publishes them and records the counts.  A batch with a ledger row is
-never applied again, so a restart after a stop adds nothing twice, and a
-batch interrupted before its ledger row is simply applied again from
-scratch (its earlier, unpublished delta is ignored).
+Inserted rows are written as delta versions; one ledger row per run names the
+files that it applied, its deltas and its counts.  A file in the ledger is
+never applied again, so a restart after a stop adds nothing twice, and a run
+interrupted before its ledger row is simply repeated (its earlier, unpublished
+deltas are ignored).  Lines whose order hasn't arrived yet wait for it.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from basketlens.sources.warehouse import Warehouse
 FEED_COLUMNS = [f.name for f in ORDERS_FEED.fields]
 
 _LEDGER_SCHEMA = T.StructType([
-    T.StructField("batch", T.StringType()),
+    T.StructField("run", T.LongType()),
     T.StructField("files", T.ArrayType(T.StringType())),
     T.StructField("orders_records", T.LongType()),
     T.StructField("orders_inserted", T.LongType()),
@@ -32,6 +32,8 @@ _LEDGER_SCHEMA = T.StructType([
     T.StructField("orders_path", T.StringType()),
     T.StructField("lines_path", T.StringType()),
     T.StructField("keys_path", T.StringType()),
+    T.StructField("waiting_path", T.StringType()),
+    T.StructField("quarantine_path", T.StringType()),
 ])
 
 
@@ -67,7 +69,7 @@ def merge_order_upload(existing_raw: DataFrame, uploads: DataFrame) -> Merged:
 
 
 class UploadApplier:
-    """Applies upload batches to base orders and lines tables, recording each batch."""
+    """Applies upload files to base orders and lines tables, recording each file."""
 
     def __init__(self, warehouse: Warehouse, base_orders_raw: DataFrame, base_lines: DataFrame):
         self.warehouse = warehouse
@@ -95,82 +97,78 @@ class UploadApplier:
                 return self.spark.createDataFrame([], _LEDGER_SCHEMA)
             raise
 
-    def _applied(self) -> list:
-        return self.ledger().collect()
+    def _read(self, column: str) -> DataFrame | None:
+        """The rows of one kind that all runs so far have written."""
+        paths = [row[column] for row in self.ledger().select(column).collect()]
+        return self.spark.read.parquet(*paths) if paths else None
 
     def orders(self) -> DataFrame:
-        """Orders after every applied batch."""
-        out = self.base_orders
-        for row in self._applied():
-            out = out.unionByName(self.spark.read.parquet(row["orders_path"]))
-        return out
+        """Orders after every applied file."""
+        inserted = self.inserted_orders()
+        return self.base_orders if inserted is None else self.base_orders.unionByName(inserted)
 
     def inserted_orders(self) -> DataFrame | None:
-        """Orders inserted by the applied batches (none of them is a base order)."""
-        paths = [row["orders_path"] for row in self._applied()]
-        return self.spark.read.parquet(*paths) if paths else None
-
-    def _upload_keys(self) -> DataFrame | None:
-        """Order ids of every record of the applied batches, inserted or not."""
-        paths = [row["keys_path"] for row in self._applied()]
-        return self.spark.read.parquet(*paths) if paths else None
+        """Orders inserted by the applied files (none of them is a base order)."""
+        return self._read("orders_path")
 
     def lines(self) -> DataFrame:
-        """Lines after every applied batch."""
-        out = self.base_lines
-        for row in self._applied():
-            out = out.unionByName(self.spark.read.parquet(row["lines_path"]))
-        return out
+        """Lines after every applied file."""
+        inserted = self._read("lines_path")
+        return self.base_lines if inserted is None else self.base_lines.unionByName(inserted)
+
+    def quarantine(self) -> DataFrame | None:
+        """Orders records that were rejected for a malformed field or a missing key."""
+        return self._read("quarantine_path")
 
     def apply(self, uploads: DataFrame) -> list[str]:
-        """Apply every not-yet-applied batch of ``uploads`` in batch-name order."""
-        batches = sorted(r["b"] for r in uploads.select(U.batch_name(F.col("file_name")).alias("b"))
-                         .distinct().collect())
-        done = {r["batch"] for r in self._applied()}
-        applied = []
-        for batch in batches:
-            if batch not in done:
-                self._apply_batch(uploads.where(U.batch_name(F.col("file_name")) == batch), batch)
-                applied.append(batch)
-        return applied
-
-    def _apply_batch(self, uploads: DataFrame, batch: str) -> None:
-        """Insert the batch's new orders, then the batch's lines of orders this job inserted.
+        """Apply every file of ``uploads`` that hasn't been applied yet, all in one pass.
 
         A record is new when its order_id is neither in the orders nor on any
-        record of an earlier batch, so batch-by-batch application equals
-        keeping the first record per order_id over all uploads.
+        record of an earlier file.  Lines are inserted once their order has been
+        inserted, by this run or an earlier one; those of unknown orders wait.
         """
-        # Parsed once and written, so the new orders, the keys and the record
-        # count below read the parsed rows instead of parsing the text again.
-        records = U.parse_order_records(uploads).drop("line")
-        records = self.spark.read.schema(records.schema).parquet(
-            self.warehouse.stage("upload_records", records))
-        valid = U.first_record_per_order(records).where(
-            F.col("user_id").isNotNull() & F.col("order_number").isNotNull())
-        blocked = self.orders().select("order_id")
-        earlier = self._upload_keys()
-        if earlier is not None:
-            blocked = blocked.unionByName(earlier)
-        new_orders = (rows_not_in(valid, blocked, ["order_id"])
-                      .select("order_id", "user_id", "eval_set", "order_number", "order_dow",
-                              "order_hour_of_day", "days_since_prior_order",
-                              F.lit(None).cast("timestamp_ntz").alias("loaded_at")))
-        orders_path = self.warehouse.stage("orders_delta", new_orders)
-        keys_path = self.warehouse.stage(
-            "upload_keys", records.where(F.col("order_id").isNotNull()).select("order_id").distinct())
-        inserted = self.spark.read.parquet(orders_path)
-        inserted_by_job = inserted.select("order_id")
-        for row in self._applied():
-            inserted_by_job = inserted_by_job.unionByName(self.spark.read.parquet(row["orders_path"]).select("order_id"))
-        new_lines = (U.parse_order_lines(uploads).drop("file_name", "line_no")
-                     .join(inserted_by_job, "order_id", "left_semi"))
-        lines_path = self.warehouse.stage("lines_delta", new_lines)
+        done = self.ledger().select(F.explode("files").alias("file_name"))
+        uploads = uploads.join(done, "file_name", "left_anti")
         files = sorted(r["file_name"] for r in uploads.select("file_name").distinct().collect())
-        row = (batch, files, records.count(), inserted.count(),
-               self.spark.read.parquet(lines_path).count(), orders_path, lines_path, keys_path)
+        if not files:
+            return []
+
+        def write(name: str, df: DataFrame) -> tuple[str, DataFrame]:
+            path = self.warehouse.stage(name, df)
+            return path, self.spark.read.schema(df.schema).parquet(path)
+
+        # Parsed once and written, so what follows reads the parsed rows instead of parsing the text again.
+        _, records = write("upload_records", U.parse_order_records(uploads))
+        has_keys = F.col("user_id").isNotNull() & F.col("order_number").isNotNull()
+        quarantine_path, _ = write("orders_quarantine", records.where(F.col("order_id").isNull() | ~has_keys).select(
+            "file_name", "line_no", "line", F.when(F.col("order_id").isNull(), "no valid order_id")
+            .otherwise("no user_id or order_number").alias("reason")))
+        keys_path, keys = write(
+            "upload_keys", records.where(F.col("order_id").isNotNull()).select("order_id").distinct())
+        known, earlier = self.orders().select("order_id"), self._read("keys_path")
+        if earlier is not None:
+            known = known.unionByName(earlier)
+        valid = U.first_record_per_order(records.drop("line")).where(has_keys)
+        orders_path, inserted = write("orders_delta", rows_not_in(valid, known, ["order_id"]).select(
+            "order_id", "user_id", "eval_set", "order_number", "order_dow", "order_hour_of_day",
+            "days_since_prior_order", F.lit(None).cast("timestamp_ntz").alias("loaded_at")))
+
+        lines = U.parse_order_lines(uploads).drop("file_name", "line_no")
+        last = self.ledger().orderBy(F.col("run").desc()).select("run", "waiting_path").first()
+        if last is not None:
+            lines = lines.unionByName(self.spark.read.schema(lines.schema).parquet(last["waiting_path"]))
+        _, lines = write("upload_lines", lines)
+        before = self.inserted_orders()
+        ours = inserted.select("order_id") if before is None else inserted.select("order_id").unionByName(
+            before.select("order_id"))
+        lines_path, added = write("lines_delta", lines.join(ours, "order_id", "left_semi"))
+        # An order that is known but wasn't inserted here never will be.
+        waiting_path, _ = write("waiting_lines", rows_not_in(lines, known.unionByName(keys), ["order_id"]))
+        row = (last["run"] + 1 if last else 1, files, records.count(), inserted.count(), added.count(), orders_path,
+               lines_path, keys_path, waiting_path, quarantine_path)
         (self.spark.createDataFrame([row], _LEDGER_SCHEMA).coalesce(1)
          .write.mode("append").parquet(self._ledger_path))
+        return files
 
     def report(self) -> DataFrame:
         """Rows before, inserted, rejected and after for both tables."""
@@ -192,7 +190,7 @@ class UploadApplier:
 
 def apply_upload_batch(warehouse: Warehouse, base_orders_raw: DataFrame, base_lines: DataFrame,
                        uploads: DataFrame) -> DataFrame:
-    """Apply all upload batches exactly once and report the row counts."""
+    """Apply all upload files exactly once and report the row counts."""
     applier = UploadApplier(warehouse, base_orders_raw, base_lines)
     applier.apply(uploads)
     return applier.report()

@@ -11,7 +11,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketlens.operators import affinity, approx, baskets, conform, features, lifetable, segments, sequences
+from basketlens.operators import (
+    affinity,
+    approx,
+    baskets,
+    cohorts,
+    conform,
+    features,
+    lifetable,
+    segments,
+    sequences,
+)
 from basketlens.operators.profiles import order_basket_sizes as _order_basket_sizes
 from basketlens.sources.tables import Tables
 
@@ -138,14 +148,37 @@ def user_orders_and_basket(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def user_feature_store(spark: SparkSession, folder: str) -> DataFrame:
-    return features.user_feature_store(_orders(spark, folder), _lines(spark, folder),
-                                       _products(spark, folder))
+    """Write the feature table, replacing its previous version whole, and return it."""
+    built = features.user_feature_store(_orders(spark, folder), _lines(spark, folder), _products(spark, folder))
+    return _warehouse(spark, "user_feature_store").write("user_feature_store", built)
 
 
 def user_lifetime_products(spark: SparkSession, folder: str) -> DataFrame:
     return features.user_lifetime_products(_orders(spark, folder), _lines(spark, folder))
 
 
+# Cohorts and repeat purchases -------------------------------------------------
+
+def customer_retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """Retention by the weekday of each user's first order."""
+    return cohorts.customer_retention_cohorts(_orders(spark, folder))
+
+
+def reorder_interval_by_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean days until a user buys each product again."""
+    return cohorts.reorder_interval_by_product(_orders(spark, folder), _lines(spark, folder))
+
+
+def basket_position_reorder_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of reorders at each position of the cart."""
+    return cohorts.basket_position_reorder_rates(_lines(spark, folder))
+
+
+def first_order_product_lifespan(spark: SparkSession, folder: str) -> DataFrame:
+    """Lifespan of the customers who began with each product."""
+    return cohorts.first_order_product_lifespan(_orders(spark, folder), _lines(spark, folder), _products(spark, folder))
+
+
 # Segments -------------------------------------------------------------------
 
 def user_segments(spark: SparkSession, folder: str) -> DataFrame:
@@ -421,36 +454,35 @@ def customer_segmentation_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # Streaming tiles and ingest ---------------------------------------------------
-# The stored table is one file of the data folder; the stream reads that file
-# and the tile state lives in a fresh run folder.
+# The stream reads the stored table's files; the tile state lives in a fresh run folder.
 
 def stream_orders_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     from basketlens.streaming import tiles
     wh = _warehouse(spark, "stream_orders_by_hour")
-    return tiles.run_feed_tiles(spark, folder, wh.root, "user_orders.parquet").orders_by_hour()
+    return tiles.run_feed_tiles(spark, f"{folder}/user_orders.parquet", wh.root).orders_by_hour()
 
 
 def stream_retention_counts(spark: SparkSession, folder: str) -> DataFrame:
     from basketlens.streaming import tiles
     wh = _warehouse(spark, "stream_retention_counts")
-    return tiles.run_feed_tiles(spark, folder, wh.root, "user_orders.parquet").retention_counts()
+    return tiles.run_feed_tiles(spark, f"{folder}/user_orders.parquet", wh.root).retention_counts()
 
 
 def stream_basket_sizes(spark: SparkSession, folder: str) -> DataFrame:
     from basketlens.streaming import tiles
     wh = _warehouse(spark, "stream_basket_sizes")
-    return tiles.run_line_tiles(spark, folder, wh.root, "order_products_prior.parquet").basket_sizes()
+    return tiles.run_line_tiles(spark, f"{folder}/order_products_prior.parquet", wh.root).basket_sizes()
 
 
 def stream_top_products(spark: SparkSession, folder: str) -> DataFrame:
     from basketlens.streaming import tiles
     wh = _warehouse(spark, "stream_top_products")
-    line_tiles = tiles.run_line_tiles(spark, folder, wh.root, "order_products_prior.parquet")
+    line_tiles = tiles.run_line_tiles(spark, f"{folder}/order_products_prior.parquet", wh.root)
     return line_tiles.top_products(_products(spark, folder))
 
 
 def stream_upload_ingest(spark: SparkSession, folder: str) -> DataFrame:
     from basketlens.streaming import ingest
     t = Tables(spark, folder)
-    return ingest.stream_upload_ingest(spark, folder, _warehouse(spark, "stream_upload_ingest"),
-                                       t.user_orders, t.order_products_prior, "upload_lines.parquet")
+    return ingest.stream_upload_ingest(spark, f"{folder}/upload_lines.parquet",
+                                       _warehouse(spark, "stream_upload_ingest"), t.user_orders, t.order_products_prior)

@@ -58,6 +58,12 @@ class Warehouse:
         self.publish({name: path})
         return self.spark.read.parquet(path)
 
+    def append(self, name: str, df: DataFrame) -> DataFrame:
+        """Add the rows of ``df`` to ``name`` and return the whole table."""
+        path = self.stage(name, df)
+        self.publish({f"{name}/{path.rsplit('/', 1)[1]}": path})
+        return self.read_buckets(name)
+
     def current(self) -> dict[str, str]:
         """Published path of every table (the latest pointer wins)."""
         try:
@@ -74,8 +80,8 @@ class Warehouse:
         path = self.current().get(name)
         return self.spark.read.parquet(path) if path else None
 
-    # Bucketed tables: one published pointer per bucket, so an update
-    # rewrites only the buckets it touches.
+    # Tables in parts have one published pointer per part: appended rows are
+    # parts, and an update of a bucketed table rewrites only the buckets it touches.
 
     def stage_buckets(self, name: str, df: DataFrame, bucket_col: str = "bucket") -> dict[str, str]:
         """Stage ``df`` partitioned by ``bucket_col``; return pointer names to bucket paths."""
@@ -87,6 +93,6 @@ class Warehouse:
         return {f"{name}/{bucket_col}={b}": f"{path}/{bucket_col}={b}" for b in buckets}
 
     def read_buckets(self, name: str) -> DataFrame | None:
-        """Union of the current bucket versions of ``name`` (the bucket column is dropped)."""
+        """Union of the current parts of ``name`` (a bucket column is dropped)."""
         paths = [p for n, p in self.current().items() if n.startswith(f"{name}/")]
         return self.spark.read.parquet(*paths) if paths else None

@@ -1,10 +1,9 @@
 """Continuous ingest of uploaded CSV files into the orders and lines tables.
 
-Upload text lines arrive as a file stream.  Each micro-batch is split into
-upload batches (the folder of each file), applied in name order by the same
-:class:`UploadApplier` as the batch job; its ledger records every applied
-batch and its files, so a replayed micro-batch or a restart applies nothing
-twice.  Catalogue files are not applied here.
+Upload text lines arrive as a file stream.  The files of each micro-batch are
+applied by the same :class:`UploadApplier` as in the batch job; its ledger
+records every applied file, so a replayed micro-batch or a restart applies
+nothing twice.  Catalogue files are not applied here.
 """
 
 from __future__ import annotations
@@ -21,9 +20,9 @@ from basketlens.streaming.tiles import read_stream, run_until_caught_up
 _APPLIED_FILES = (U.ORDERS_FILE, U.LINES_FILE)
 
 
-def stream_upload_ingest(spark: SparkSession, upload_folder: str, warehouse: Warehouse,
+def stream_upload_ingest(spark: SparkSession, upload_table: str, warehouse: Warehouse,
                          base_orders_raw: DataFrame, base_lines: DataFrame,
-                         file_glob: str = "*.parquet", files_per_batch: int | None = None) -> DataFrame:
+                         files_per_batch: int | None = None) -> DataFrame:
     """Apply every upload file that has arrived, each exactly once, and report the counts."""
     applier = UploadApplier(warehouse, base_orders_raw, base_lines)
 
@@ -31,6 +30,6 @@ def stream_upload_ingest(spark: SparkSession, upload_folder: str, warehouse: War
         uploads = batch.where(U.base_name(F.col("file_name")).isin(*_APPLIED_FILES))
         applier.apply(uploads)
 
-    stream = read_stream(spark, upload_folder, UPLOAD_LINES, file_glob, files_per_batch)
+    stream = read_stream(spark, upload_table, UPLOAD_LINES, files_per_batch)
     run_until_caught_up(stream, handle, f"{warehouse.root}/_ingest_checkpoint")
     return applier.report()

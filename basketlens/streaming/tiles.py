@@ -10,6 +10,8 @@ The orders feed re-sends orders, so feed tiles keep the first arrival per
 order_id: the batch is reduced to its earliest row per order, and orders
 already seen in earlier epochs are dropped with an anti-join against the
 committed first arrivals (see :func:`~basketlens.functions.joins.rows_not_in`).
+Across micro-batches the first arrival is the first one read, which is the
+earliest ``loaded_at`` as long as files arrive in that order.
 """
 
 from __future__ import annotations
@@ -41,13 +43,18 @@ _PRODUCT_COUNTS = T.StructType([T.StructField("product_id", T.LongType()),
                                 T.StructField("lines", T.LongType())])
 
 
-def read_stream(spark: SparkSession, folder: str, schema: T.StructType, file_glob: str = "*.parquet",
-                files_per_batch: int | None = None) -> DataFrame:
-    """A file stream over the Parquet files of ``folder`` matching ``file_glob``."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+def read_stream(spark: SparkSession, table: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
+    """A file stream over a Parquet table, stored as one file or as a folder of part files.
+
+    Fails if there is no such table.  A file source takes a single file only by a
+    pattern, so the last letter of the path becomes one that matches itself.
+    """
+    table = table.rstrip("/")
+    spark.read.schema(schema).parquet(table)
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(f"{table[:-1]}[{table[-1]}]")
 
 
 def run_until_caught_up(stream: DataFrame, handler, checkpoint: str) -> None:
@@ -97,11 +104,11 @@ def _persist(log: EpochLog, epoch: int, df: DataFrame) -> str:
     return path
 
 
-def run_feed_tiles(spark: SparkSession, folder: str, state_root: str, file_glob: str = "*.parquet",
+def run_feed_tiles(spark: SparkSession, table: str, state_root: str,
                    files_per_batch: int | None = None) -> FeedTiles:
-    """Bring the orders-feed tiles up to date with every file of the feed folder."""
+    """Bring the orders-feed tiles up to date with every file of the feed."""
     tiles = FeedTiles(spark, state_root)
-    stream = read_stream(spark, folder, ORDERS_FEED, file_glob, files_per_batch)
+    stream = read_stream(spark, table, ORDERS_FEED, files_per_batch)
     run_until_caught_up(stream, tiles.handle, f"{state_root}/_checkpoint")
     return tiles
 
@@ -135,10 +142,10 @@ class LineTiles:
                         .cast("int").alias("rank"), "product_id", "product_name", "lines"))
 
 
-def run_line_tiles(spark: SparkSession, folder: str, state_root: str, file_glob: str = "*.parquet",
+def run_line_tiles(spark: SparkSession, table: str, state_root: str,
                    files_per_batch: int | None = None) -> LineTiles:
-    """Bring the order-line tiles up to date with every file of the lines folder."""
+    """Bring the order-line tiles up to date with every file of the lines table."""
     tiles = LineTiles(spark, state_root)
-    stream = read_stream(spark, folder, ORDER_LINES, file_glob, files_per_batch)
+    stream = read_stream(spark, table, ORDER_LINES, files_per_batch)
     run_until_caught_up(stream, tiles.handle, f"{state_root}/_checkpoint")
     return tiles

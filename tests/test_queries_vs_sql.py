@@ -11,6 +11,7 @@ from basketlens import queries as Q
 from basketlens.operators import (
     affinity_sql,
     baskets_sql,
+    cohorts_sql,
     conform_sql,
     features_sql,
     lifetable_sql,
@@ -52,6 +53,10 @@ CASES = {
     "previous_order_gap": (sequences_sql.PREVIOUS_ORDER_GAP_SQL, False),
     "orders_by_hour": (sequences_sql.ORDERS_BY_HOUR_SQL, False),
     "orders_by_dow_hour": (sequences_sql.ORDERS_BY_DOW_HOUR_SQL, False),
+    "customer_retention_cohorts": (cohorts_sql.CUSTOMER_RETENTION_COHORTS_SQL, False),
+    "reorder_interval_by_product": (cohorts_sql.REORDER_INTERVAL_BY_PRODUCT_SQL, False),
+    "basket_position_reorder_rates": (cohorts_sql.BASKET_POSITION_REORDER_RATES_SQL, False),
+    "first_order_product_lifespan": (cohorts_sql.FIRST_ORDER_PRODUCT_LIFESPAN_SQL, False),
     "user_segments": (segments_sql.USER_SEGMENTS_SQL, False),
     "lifespan_by_basket_segment": (segments_sql.LIFESPAN_BY_BASKET_SEGMENT_SQL, False),
     "lifespan_by_diversity_segment": (segments_sql.LIFESPAN_BY_DIVERSITY_SEGMENT_SQL, False),

@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import shutil
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -76,3 +78,21 @@ def test_stream_upload_ingest_matches_batch_apply(spark):
     streamed = {r["table_name"]: tuple(r) for r in Q.stream_upload_ingest(spark, folder).collect()}
     batch = {r["table_name"]: tuple(r) for r in Q.apply_upload_batch(spark, folder).collect()}
     assert streamed == batch
+
+
+def test_streams_read_tables_stored_as_folders(spark, scratch_dir):
+    """A table is one file or a folder of part files; the tiles are the same."""
+    source = data_dir("odd")
+    for name in ("user_orders", "order_products_prior", "upload_lines", "products"):
+        table = spark.read.parquet(os.path.join(source, f"{name}.parquet"))
+        parts = table.orderBy("loaded_at") if name == "user_orders" else table.repartition(3)
+        parts.write.parquet(os.path.join(scratch_dir, f"{name}.parquet"))
+    for stream in (Q.stream_orders_by_hour, Q.stream_retention_counts, Q.stream_basket_sizes, Q.stream_top_products,
+                   Q.stream_upload_ingest):
+        expected = sorted(map(tuple, stream(spark, source).collect()), key=str)
+        assert expected and sorted(map(tuple, stream(spark, scratch_dir).collect()), key=str) == expected
+
+
+def test_a_missing_table_is_an_error(spark, scratch_dir):
+    with pytest.raises(AnalysisException):
+        Q.stream_orders_by_hour(spark, scratch_dir)

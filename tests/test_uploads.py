@@ -123,6 +123,31 @@ def test_apply_upload_batch_exactly_once(spark, scratch_dir):
     assert applier.orders().count() == 14 and applier.lines().count() == 18
 
 
+def test_files_in_any_order_lose_no_lines(spark, scratch_dir):
+    """Made-up files applied one by one, lines before their orders, equal all files at once."""
+    orders, lines = _base(spark, os.path.join(scratch_dir, "t"))
+    files = {"batch-0001/order_products__prior.csv": LINES_TEXT, "batch-0001/orders.csv": ORDERS_TEXT}
+    at_once = upload_jobs.UploadApplier(Warehouse(spark, os.path.join(scratch_dir, "once")), orders, lines)
+    at_once.apply(upload_frame(spark, files))
+    for name in files:
+        # A new applier for each file, as after a restart.
+        one_by_one = upload_jobs.UploadApplier(Warehouse(spark, os.path.join(scratch_dir, "each")), orders, lines)
+        assert one_by_one.apply(upload_frame(spark, {name: files[name]})) == [name]
+        assert one_by_one.apply(upload_frame(spark, {name: files[name]})) == []
+    assert at_once.lines().count() > lines.count()
+    for table in ("orders", "lines", "quarantine"):
+        expected, got = (sorted(map(tuple, getattr(a, table)().collect()), key=str) for a in (at_once, one_by_one))
+        assert expected and got == expected
+
+
+def test_loaded_lines_are_appended(spark, scratch_dir):
+    wh = Warehouse(spark, os.path.join(scratch_dir, "wh"))
+    for number in (1, 2):
+        load.load_order_lines_csv(upload_frame(spark, {
+            f"batch-000{number}/order_products__prior.csv": ["h", f"{number},101,1,0"]}), wh)
+    assert sorted(r["order_id"] for r in wh.read_buckets("order_lines_upload").collect()) == [1, 2]
+
+
 def _close(a, b) -> bool:
     if isinstance(a, float) and isinstance(b, float):
         return math.isclose(a, b, rel_tol=1e-12, abs_tol=1e-12)
