@@ -185,3 +185,33 @@ def test_incremental_refresh_equals_full_rebuild(spark, scratch_dir):
     assert all(_same_row(changed[u], full[u]) for u in changed)
     # A rerun applies no batch again and reports no change.
     assert feature_jobs.refresh_features_incremental(wh, orders, lines, products, up).count() == 0
+
+
+def test_csv_folder_is_read_with_line_numbers(spark, scratch_dir):
+    # Made-up upload files, read in blocks of a few lines.
+    files = {"orders.csv": [line.rstrip("\r") for line in ORDERS_TEXT], "more/orders.csv": ORDERS_TEXT[:1] + [f"{n},1" for n in range(2000, 2300)],
+             "aisles.csv": ["aisle_id,aisle", '7,"dips, spreads"', "8,tea"], "departments.csv": ["department_id,department", "3,bakery"]}
+    os.makedirs(os.path.join(scratch_dir, "more"))
+    for name, lines in files.items():
+        with open(os.path.join(scratch_dir, name), "w") as file:
+            file.write("".join(line.rstrip("\r") + "\n" for line in lines))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200")
+    try:
+        read = U.read_upload_files(spark, scratch_dir)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    got = sorted((r["file_name"].split(scratch_dir + "/")[1], r["line_no"], r["line"]) for r in read.collect())
+    assert got == sorted((name, i, line.rstrip("\r")) for name, lines in files.items() for i, line in enumerate(lines, 1))
+
+    warehouse = Warehouse(spark, os.path.join(scratch_dir, "tables"))
+    assert load.load_orders_csv(read, warehouse).orders.count() == 305
+    assert {tuple(r) for r in load.load_aisles_csv(read, warehouse).collect()} == {(7, "dips, spreads"), (8, "tea")}
+    assert [tuple(r) for r in load.load_departments_csv(read, warehouse).collect()] == [(3, "bakery")]
+
+
+def test_catalogue_load_replaces_the_table(spark, scratch_dir):
+    warehouse = Warehouse(spark, scratch_dir)
+    for names in (["1,tea", "2,jam"], ["2,honey"]):
+        loaded = load.load_aisles_csv(upload_frame(spark, {"aisles.csv": ["aisle_id,aisle", *names]}), warehouse)
+    assert [tuple(r) for r in loaded.collect()] == [(2, "honey")]
