@@ -13,6 +13,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+GNU = {"gpl": "", "lgpl": "Lesser", "agpl": "Affero"}
+
 # Identifier of each known sentence, as licences and notices print them.
 SENTENCES = {
     "mit-notice": "Released under the MIT License.",
@@ -28,9 +30,27 @@ SENTENCES = {
     "apache-header": "Licensed under the Apache License, Version 2.0 (the \"License\");",
     "apache-use": "you may not use this file except in compliance with the License.",
     "gpl3-notice": "This work is licensed under the GNU General Public License, version 3.",
-    "gpl-free": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-                "General Public License as published by the Free Software Foundation, either version 3 of the "
-                "License, or (at your option) any later version.",
+    # The headers of the GNU licences in the parts into which texts are cut; version 2 is printed with semicolons.
+    "gnu-header-program": "This program is free software:",
+    "gnu-header-library": "This library is free software:",
+    **{f"gnu-header-{name}": "you can redistribute it and/or modify it under the terms of the GNU " + title + " General Public "
+       "License as published by the Free Software Foundation;" for name, title in GNU.items()},
+    **{f"gnu-header-v{version}": f"either version {version} of the License, or (at your option) any later version."
+       for version in ("2", "2.1", "3")},
+    **{f"gnu-header-{name}-v3": "you can redistribute it and/or modify it under the terms of the GNU " + title + " General Public "
+       "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any "
+       "later version." for name, title in GNU.items()},
+    "gnu-sample-programs": "How to Apply These Terms to Your New Programs",
+    "gnu-sample-libraries": "How to Apply These Terms to Your New Libraries",
+    # Titles of full texts, in lower case as a line of a notice can begin with these words too.
+    "apache-text": "apache license version 2.0, january 2004 http://www.apache.org/licenses/",
+    "mpl2-text": "mozilla public license version 2.0",
+    "gpl2-text": "gnu general public license version 2, june 1991",
+    "gpl3-text": "gnu general public license version 3, 29 june 2007",
+    "lgpl21-text": "gnu lesser general public license version 2.1, february 1999",
+    "lgpl3-text": "gnu lesser general public license version 3, 29 june 2007",
+    "agpl3-text": "gnu affero general public license version 3, 19 november 2007",
+    "unlicense": "This is free and unencumbered software released into the public domain.",
     "bsd-grant": "Redistribution and use in source and binary forms, with or without modification, are permitted "
                  "provided that the following conditions are met:",
     "bsd-source": "Redistributions of source code must retain the above copyright notice, this list of conditions "
@@ -59,7 +79,22 @@ RULES = [
     ("Apache-2.0", ["apache-notice"]),
     ("Apache-2.0", ["apache-header", "apache-use"]),
     ("GPL-3.0-only", ["gpl3-notice"]),
-    ("GPL-3.0-or-later", ["gpl-free"]),
+    ("GPL-2.0-or-later", ["gnu-header-gpl", "gnu-header-v2"]),
+    ("GPL-3.0-or-later", ["gnu-header-gpl", "gnu-header-v3"]),
+    ("GPL-3.0-or-later", ["gnu-header-gpl-v3"]),
+    ("LGPL-2.1-or-later", ["gnu-header-lgpl", "gnu-header-v2.1"]),
+    ("LGPL-3.0-or-later", ["gnu-header-lgpl", "gnu-header-v3"]),
+    ("LGPL-3.0-or-later", ["gnu-header-lgpl-v3"]),
+    ("AGPL-3.0-or-later", ["gnu-header-agpl", "gnu-header-v3"]),
+    ("AGPL-3.0-or-later", ["gnu-header-agpl-v3"]),
+    ("GPL-2.0-only", ["gpl2-text"]),
+    ("GPL-3.0-only", ["gpl3-text"]),
+    ("LGPL-2.1-only", ["lgpl21-text"]),
+    ("LGPL-3.0-only", ["lgpl3-text"]),
+    ("AGPL-3.0-only", ["agpl3-text"]),
+    ("Apache-2.0", ["apache-text"]),
+    ("MPL-2.0", ["mpl2-text"]),
+    ("Unlicense", ["unlicense"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse"]),
     ("ISC", ["isc-grant"]),
@@ -71,6 +106,19 @@ RULES = [
     ("LicenseRef-All-Rights-Reserved", ["all-rights"]),
 ]
 
+# The GNU licences end in a sample header, which doesn't state a licence.
+_SAMPLE = r" gnu-sample-\S+(?: gnu-header-\S+)+"
+# SPDX tags hold an identifier or several with operators between them.
+_SPDX_ID = r"\(*[A-Za-z0-9][A-Za-z0-9.+-]*\)*"
+_SPDX_TAG = rf"SPDX-License-Identifier:[ \t]*({_SPDX_ID}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{_SPDX_ID})*)"
+
+
+def tagged_licenses(text: Column) -> Column:
+    """The identifiers in the SPDX tags of a text, without the exceptions that follow ``WITH``."""
+    tags = F.array_join(F.regexp_extract_all(text, F.lit(_SPDX_TAG), F.lit(1)), " OR ")
+    names = F.regexp_replace(F.regexp_replace(tags, r"\s+WITH\s+[^\s()]+", ""), r"[()]", "")
+    return F.filter(F.split(names, r"\s+(?:AND|OR)\s+"), lambda name: name != "")
+
 
 def split_sentences(text: Column, sentences: Mapping[str, str] = SENTENCES) -> Column:
     """Cut a text after ``.``, ``:``, ``;``, ``!`` or ``?`` and at empty lines.
@@ -95,7 +143,8 @@ def scan_licenses(docs: DataFrame, text: str = "text", sentences: Mapping[str, s
     ``license_sentences`` lists the identifiers of the known sentences in the
     order of the text; ``licenses`` lists the licences whose rules fit, sorted
     and each once.  If one licence's sentences are the beginning of another's
-    that fits too, only the longer one counts.  Both are empty for a NULL or
+    that fits too, only the longer one counts.  Licences named in SPDX tags are
+    listed as they are named there.  Both are empty for a NULL or
     empty text.  Existing columns with these names are replaced.  Each row is
     read on its own, so repeated rows stay and nothing is shuffled.
     """
@@ -105,7 +154,7 @@ def scan_licenses(docs: DataFrame, text: str = "text", sentences: Mapping[str, s
                      F.isnotnull)
     scanned = docs.withColumn("license_sentences", F.coalesce(found, F.array().cast("array<string>")))
     # The identifiers as words, so that a rule is a pattern over them.
-    words = F.concat(F.lit(" "), F.array_join("license_sentences", " "), F.lit(" "))
+    words = F.regexp_replace(F.concat(F.lit(" "), F.array_join("license_sentences", " "), F.lit(" ")), _SAMPLE, "")
 
     def fits(needed: Sequence[str]) -> Column:
         return words.rlike(" " + r"(?:\S+ )*".join(f"{name} " for name in needed))
@@ -117,5 +166,7 @@ def scan_licenses(docs: DataFrame, text: str = "text", sentences: Mapping[str, s
         for more in longer:
             fit = fit & ~fits(more)
         licenses.append(F.when(fit, F.lit(name)))
-    return scanned.withColumn("licenses", F.when(F.size("license_sentences") > 0, F.array_sort(F.array_distinct(
-        F.array_compact(F.array(*licenses))))).otherwise(F.array().cast("array<string>")))
+    none = F.array().cast("array<string>")
+    stated = F.when(F.size("license_sentences") > 0, F.array_compact(F.array(*licenses))).otherwise(none)
+    tagged = F.when(F.contains(scanned[text], F.lit("SPDX-License-Identifier:")), tagged_licenses(scanned[text])).otherwise(none)
+    return scanned.withColumn("licenses", F.array_sort(F.array_distinct(F.concat(stated, tagged))))

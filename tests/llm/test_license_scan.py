@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import textwrap
 
-from basketlens.llm.license_scan import SENTENCES, scan_licenses
+from basketlens.llm.license_scan import RULES, SENTENCES, scan_licenses
 from tests.llm.rows import documents, odd_documents
 
 
@@ -26,6 +26,36 @@ def test_notice_after_a_line_without_an_end(spark):
                  "All rights reserved. LICENSED UNDER CC BY-NC 4.0") == [["MIT"], [], ["CC-BY-NC-4.0", "LicenseRef-All-Rights-Reserved"]]
 
 
+def gnu_header(subject, title, foundation, version):
+    """The header as the GNU licences print it, in lines of fixed width."""
+    text = (f"This {subject} you can redistribute it and/or modify it under the terms of the GNU {title} as published by the Free "
+            f"Software Foundation{foundation} either version {version} of the License, or (at your option) any later version.")
+    return "\n".join(f"# {line}" for line in textwrap.wrap(text, 70))
+
+
+def test_gnu_headers(spark):
+    gpl3 = gnu_header("program is free software:", "General Public License", ",", "3")
+    title = "          GNU GENERAL PUBLIC LICENSE\n             Version 3, 29 June 2007\n\n Copyright (C) 2007"
+    assert found(
+        spark, gpl3, gnu_header("program is free software;", "General Public License", ";", "2"),
+        gnu_header("library is free software;", "Lesser General Public License", ";", "2.1"),
+        gnu_header("program is free software:", "Affero General Public License", ",", "3"),
+        f"{title}\n\n    How to Apply These Terms to Your New Programs\n\n{gpl3}\n",
+    ) == [["GPL-3.0-or-later"], ["GPL-2.0-or-later"], ["LGPL-2.1-or-later"], ["AGPL-3.0-or-later"], ["GPL-3.0-only"]]
+
+
+def test_full_texts_and_tags(spark):
+    apache = "      Apache License\n   Version 2.0, January 2004\n  http://www.apache.org/licenses/\n\n TERMS AND CONDITIONS"
+    tags = "/* SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR MIT */\n// SPDX-License-Identifier: 0BSD\nint x;"
+    assert found(spark, apache, "Mozilla Public License Version 2.0\n=====\n\n1. Definitions", tags) == [
+        ["Apache-2.0"], ["MPL-2.0"], ["0BSD", "GPL-2.0-only", "MIT"]]
+
+
+def test_every_rule_finds_its_sentences(spark):
+    got = found(spark, *("\n\n".join(SENTENCES[name] for name in needed) for _, needed in RULES))
+    assert [(name, licenses) for (name, _), licenses in zip(RULES, got) if name not in licenses] == []
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     got = scan_licenses(docs).collect()
