@@ -3,7 +3,7 @@
 A clause is read as a string of word classes: insults, threats, targets,
 negations and verbs of reported speech.  Small transducers rewrite that string
 one after another (reported speech, negation, target), and each insult or
-threat then counts as much as its last symbol says.  The insults and their
+threat then counts as much as its last symbol says.  The insults and the
 weights are learned from labelled texts; the other classes are short lists.
 """
 
@@ -24,15 +24,29 @@ from pyspark.sql import functions as F
 
 from basketlens.llm.staging import Stages
 
-# Words of each class, in lower case.
-THREATS = ["kill", "hurt", "destroy", "punch", "stab", "shoot", "burn", "beat", "strangle", "murder"]
-TARGETS = ["you", "your", "yourself", "u", "he", "him", "she", "her", "they", "them", "people", "everyone"]
-NEGATIONS = ["not", "never", "no", "isn't", "aren't", "don't", "won't", "wasn't", "cannot", "can't"]
-REPORTS = ["said", "says", "wrote", "writes", "claimed", "claims", "quoted", "reported", "alleged", "called"]
+# Words of each class, in lower case: English, French, German and Spanish.
+THREATS = [
+    "kill", "hurt", "destroy", "punch", "stab", "shoot", "burn", "beat", "strangle", "murder",
+    "tuer", "tuerai", "frapper", "frapperai", "brûler", "brûlerai", "détruire", "détruirai", "poignarder", "étrangler",
+    "töten", "töte", "umbringen", "schlagen", "schlage", "erstechen", "erschießen", "verbrennen", "erwürgen", "ermorden",
+    "matar", "mataré", "golpear", "golpearé", "quemar", "quemaré", "destruir", "destruiré", "apuñalar", "estrangular"]
+TARGETS = [
+    "you", "your", "yourself", "u", "he", "him", "she", "her", "they", "them", "people", "everyone",
+    "tu", "te", "toi", "vous", "il", "elle", "ils", "elles", "lui", "eux",
+    "du", "dich", "dir", "ihr", "euch", "er", "ihn", "ihm", "sie", "ihnen",
+    "tú", "ti", "usted", "ustedes", "él", "ella", "ellos", "ellas"]
+NEGATIONS = [
+    "not", "never", "no", "isn't", "aren't", "don't", "won't", "wasn't", "cannot", "can't",
+    "pas", "jamais", "aucun", "aucune", "nicht", "nie", "niemals", "kein", "keine", "keinen", "nunca", "jamás", "ningún", "tampoco"]
+REPORTS = [
+    "said", "says", "wrote", "writes", "claimed", "claims", "quoted", "reported", "alleged", "called",
+    "dit", "écrit", "affirme", "affirmé", "déclaré", "prétend", "sagte", "sagt", "schrieb", "schreibt", "behauptet", "behauptete",
+    "dijo", "dice", "escribió", "afirma", "afirmó", "declaró"]
 
 # How much an insult or threat counts by its symbol after all transducers.
-FACTORS = {"I": 1.0, "D": 1.5, "T": 0.0, "K": 1.5, "x": 0.2}
-THREAT_WEIGHT = 3.0
+FACTORS = {"I": 1.0, "D": 1.5, "T": 0.0, "K": 1.5, "x": 0.0}
+# Counts the texts with a directed threat; no word or stem has a space.
+THREAT_ENTRY = "a threat"
 SHORTEST_STEM, LONGEST_STEM = 3, 8
 CLAUSE_ENDS = ".!?;:\n"
 
@@ -56,6 +70,7 @@ class Grammar:
 
     insults: dict[str, float] = field(default_factory=dict)
     prior: float = -2.0
+    threat: float = 3.0
 
     @cached_property
     def _classes(self) -> dict[str, str]:
@@ -93,7 +108,7 @@ class Grammar:
     def _clause(self, words: list[str]) -> float:
         weights = {i: w for i, word in enumerate(words) if (w := self.weight(word))}
         classes = "".join("I" if i in weights else self._classes.get(word, "o") for i, word in enumerate(words))
-        return sum(FACTORS[symbol] * weights.get(i, THREAT_WEIGHT)
+        return sum(FACTORS[symbol] * weights.get(i, self.threat)
                    for i, symbol in enumerate(read_clause(classes)) if symbol in FACTORS)
 
     def score(self, text: str) -> float:
@@ -102,12 +117,16 @@ class Grammar:
 
 
 def _count_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many toxic and clean texts each word (marked ``$``) and word stem occurs; the empty entry is in all."""
+    """In how many toxic and clean texts each word (marked ``$``) and word stem occurs, and a directed threat; the empty entry is in all."""
+    threats = Grammar()
     for batch in batches:
         counts = (Counter(), Counter())
         for toxic, text in zip(batch.column("toxic").to_pylist(), batch.column("text")):
-            words = set(_WORD.findall((text.as_py() or "").lower()))
+            text = text.as_py() or ""
+            words = set(_WORD.findall(text.lower()))
             entries = {word + "$" for word in words}
+            if threats.evidence(text) > 0:
+                entries.add(THREAT_ENTRY)
             for size in range(SHORTEST_STEM, LONGEST_STEM + 1):
                 entries |= {word[:size] for word in words if len(word) >= size}
             counts[toxic].update(entries | {""})
@@ -126,8 +145,9 @@ def fit_grammar(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: s
 
     An entry is kept if over 20 times as many toxic as clean texts hold it, and
     more than chance explains even for the luckiest of all entries.  Of a word and its stems,
-    the shortest is kept that no longer one replaces.  Without labels the
-    grammar knows threats only.
+    the shortest is kept that no longer one replaces.  Threats get their weight in
+    the same way, and none if the labels don't tell.  Without labels the grammar
+    knows threats only.
     """
     marked = labels.where(F.col(key).isNotNull() & F.col(label).isNotNull()).groupBy(key).agg(
         (F.avg(label) >= 0.5).cast("int").alias("toxic"))
@@ -149,6 +169,11 @@ def fit_grammar(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: s
             .otherwise(0.0))
     telling = counts.where((F.col("entry") != "") & (t > 20 * c) & (gain > math.log(toxic + clean) + 8))
     found = {r["entry"]: (r["toxic"], r["clean"]) for r in telling.toLocalIterator()}
+
+    def weight(t_here: int, c_here: int) -> float:
+        return math.log((t_here + 0.5) / (toxic + 1)) - math.log((c_here + 0.5) / (clean + 1))
+
+    threats = found.pop(THREAT_ENTRY, None)
     kept: dict[str, float] = {}
     for entry in sorted(found, key=lambda e: (len(e.rstrip("$")), e.endswith("$"), e)):
         t_here, c_here = found[entry]
@@ -157,8 +182,8 @@ def fit_grammar(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: s
         longer = [stem + "$"] if entry == stem else []
         longer += [e for e in found if entry == stem and len(e) > len(stem) and e.startswith(stem)]
         if not covered and not any(found.get(e, (0,))[0] >= 0.95 * t_here for e in longer):
-            kept[entry] = math.log((t_here + 0.5) / (toxic + 1)) - math.log((c_here + 0.5) / (clean + 1))
-    return Grammar(kept, math.log(toxic / clean))
+            kept[entry] = weight(t_here, c_here)
+    return Grammar(kept, math.log(toxic / clean), weight(*threats) / FACTORS["K"] if threats else 0.0)
 
 
 def score_toxicity(docs: DataFrame, grammar: Grammar, text: str = "text") -> DataFrame:

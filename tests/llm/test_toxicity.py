@@ -44,6 +44,21 @@ def test_learns_insults_that_mark_held_out_texts(spark):
     assert all(got[i] == toxic for i, toxic in labels)
 
 
+def test_denied_and_reported_threats_add_nothing():
+    texts = ["He did not kill her. " * 9, "She said he would kill them. " * 9, "Er wird dich nicht töten. " * 9, "Il a dit qu'elle va te tuer. " * 9]
+    assert [GRAMMAR.evidence(text) for text in texts] == [0, 0, 0, 0]
+    assert all(GRAMMAR.score(text) > 0.8 for text in ("Ich werde dich töten.", "Je vais te tuer.", "Te voy a matar."))
+
+
+def test_labels_decide_what_threats_weigh(spark):
+    # Made-up texts: in the first set clean ones hold the threat words, in the second toxic ones.
+    for sentence, toxic_share, expected in (("They beat the champions.", 0, False), ("We will stab you.", 1, True)):
+        rows = [(i, sentence if i % 8 == 0 else "zork" if i % 8 == 1 else "a quiet day", "a") for i in range(400)]
+        labels = [(i, toxic_share if i % 8 == 0 else int(i % 8 == 1)) for i in range(400)]
+        grammar = fit_grammar(documents(spark, rows), spark.createDataFrame(labels, "doc_id bigint, toxic int"))
+        assert (grammar.score(sentence) > 0.5) == expected and (grammar.threat > 0) == expected
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     none = spark.createDataFrame([], "doc_id bigint, toxic int")
