@@ -13,6 +13,8 @@ from basketlens.llm import (
     mixing,
     neighbours,
     ngram_join,
+    resampling,
+    spelling,
     toxicity,
     url_filter,
     warc,
@@ -93,3 +95,13 @@ def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
     pages = _table(spark, folder, "pages").select("page_id", "url")
     judged = url_filter.filter_urls(pages, [*SITE_RULES, *url_filter.SPAM_RULES])
     return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """The words of all documents grouped by single edits; one word in 97 is misspelt on purpose."""
+    return spelling.group_spellings(spelling.corpus_words(_table(spark, folder, "documents"), typo_every=97))
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The tenth of the documents drawn towards the words of the benchmark texts."""
+    return resampling.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
