@@ -13,6 +13,7 @@ from basketlens.llm import (
     mixing,
     neighbours,
     ngram_join,
+    passages,
     resampling,
     spelling,
     toxicity,
@@ -105,3 +106,11 @@ def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
 def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The tenth of the documents drawn towards the words of the benchmark texts."""
     return resampling.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the strings of 50 bytes that earlier ones hold."""
+    left = passages.remove_repeated_passages(_table(spark, folder, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("bigint"), lambda total, span: total + span["stop"] - span["start"])
+    return left.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("bigint").alias("n_spans"),
+                       F.sha2("kept", 256).alias("kept_sha256"))
