@@ -8,6 +8,7 @@ bin, merged Burrows-Wheeler transforms bring equal strings together.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,7 +21,6 @@ from basketlens.llm.suffixes import repeated_intervals, sort_places
 
 # Bytes of text that one task holds at a time, in a block of documents and in a bin.
 BLOCK_BYTES, BIN_BYTES = 4 << 20, 1 << 20
-ANCHOR_BYTES = 16
 PIECE = 1 << 15
 _MIX = (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9)
 _STRINGS = "bin bigint, block bigint, id bigint, start int, stop int, string binary"
@@ -28,7 +28,7 @@ _NULL_KEY = -(1 << 63)
 
 
 def pack_blocks(docs: DataFrame, key: str, text: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Documents by the block, compressed: ``block`` and ``rows``.  One long text is a block of its own."""
+    """Documents by the block: ``block``, ``bytes`` (of text) and ``rows``, compressed.  One long text is a block of its own."""
     schema = pa.schema([("id", pa.int64()), ("text", pa.binary())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -42,11 +42,12 @@ def pack_blocks(docs: DataFrame, key: str, text: str, block_bytes: int = BLOCK_B
                 sink = pa.BufferOutputStream()
                 with pa.ipc.new_stream(sink, schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
                     stream.write_batch(pa.record_batch([ids[start:stop], texts[start:stop]], schema=schema))
-                yield pa.record_batch([pa.array([sink.getvalue().to_pybytes()], pa.binary())], names=["rows"])
+                yield pa.record_batch([pa.array([int(ends[stop - 1] - before)]), pa.array([sink.getvalue().to_pybytes()], pa.binary())],
+                                      names=["bytes", "rows"])
                 start = stop
 
     rows = docs.select(F.coalesce(docs[key].cast("bigint"), F.lit(_NULL_KEY)).alias("id"), docs[text].cast("binary").alias("text"))
-    return rows.mapInArrow(run, "rows binary").select(F.monotonically_increasing_id().alias("block"), "rows")
+    return rows.mapInArrow(run, "bytes bigint, rows binary").withColumn("block", F.monotonically_increasing_id())
 
 
 class Block:
@@ -60,9 +61,9 @@ class Block:
         self.ends = np.cumsum(self.sizes)
         self.text = np.frombuffer(b"".join(texts.to_pylist()), np.uint8)
 
-    def runs(self, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    def runs(self, length: int, anchor: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Runs of places with one anchor, whose strings end in the same document: anchor, first place, end, document."""
-        anchors = string_anchors(self.text, length)
+        anchors = string_anchors(self.text, length, anchor)
         whole = np.zeros(len(self.text) + 1, np.int8)
         long = self.sizes >= length
         np.add.at(whole, (self.ends - self.sizes)[long], 1)
@@ -76,19 +77,25 @@ class Block:
         return anchors[starts].astype(np.int64), starts, stops, np.searchsorted(self.ends, starts, "right")
 
 
-def string_anchors(text: np.ndarray, length: int) -> np.ndarray:
-    """The anchor of the ``length`` bytes from each place on."""
+def anchor_size(text_bytes: int, length: int) -> int:
+    """Bytes of an anchor that are seldom the same by chance in so much text, which holds about two bits a byte."""
+    return min(6 + math.ceil(math.log2(text_bytes + 1) / 2), length - 8)
+
+
+def string_anchors(text: np.ndarray, length: int, anchor: int) -> np.ndarray:
+    """The anchor of the ``length`` bytes from each place on: the smallest hash of ``anchor`` bytes in them."""
     found = [np.zeros(0, np.uint64)]
     for start in range(0, len(text) - length + 1, PIECE):
         hashes = text[start:start + PIECE + length - 1].astype(np.uint64) + np.uint64(1)
         width, factor = 1, _MIX[0]
-        while width < ANCHOR_BYTES:
-            hashes = hashes[:-width] * np.uint64(factor) + hashes[width:]
-            width, factor = 2 * width, factor * factor % (1 << 64)
+        while width < anchor:
+            step = min(width, anchor - width)
+            hashes = hashes[:-step] * np.uint64(factor) + hashes[step:]
+            width, factor = width + step, factor * factor % (1 << 64)
         hashes ^= hashes >> np.uint64(31)
         hashes *= np.uint64(_MIX[1])
         hashes ^= hashes >> np.uint64(29)
-        places, width = length - ANCHOR_BYTES + 1, 1
+        places, width = length - anchor + 1, 1
         while 2 * width <= places:
             hashes = np.minimum(hashes[:-width], hashes[width:])
             width *= 2
@@ -107,14 +114,14 @@ def _strings(text: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Arra
     return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(text[spread(starts, sizes)])])
 
 
-def block_anchors(blocks: DataFrame, length: int) -> DataFrame:
+def block_anchors(blocks: DataFrame, length: int, anchor: int) -> DataFrame:
     """``anchor``, ``block``, ``several`` (documents of the block have it) and ``places`` (how many)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for number, rows in zip(batch.column("block").to_pylist(), batch.column("rows")):
                 block = Block(rows.as_py())
-                anchors, starts, stops, documents = block.runs(length)
+                anchors, starts, stops, documents = block.runs(length, anchor)
                 order = np.argsort(anchors, kind="stable")
                 anchors, ids = anchors[order], block.ids[documents[order]]
                 first = np.flatnonzero(np.concatenate([[True], anchors[1:] != anchors[:-1]])) if len(anchors) else order
@@ -126,7 +133,7 @@ def block_anchors(blocks: DataFrame, length: int) -> DataFrame:
     return blocks.mapInArrow(run, "anchor bigint, block bigint, several boolean, places int")
 
 
-def cut_strings(blocks: DataFrame, shared: DataFrame, length: int, bins: int) -> DataFrame:
+def cut_strings(blocks: DataFrame, shared: DataFrame, length: int, anchor: int, bins: int) -> DataFrame:
     """The stretches of each block that have a shared anchor, by bin.
 
     Of equal stretches in a block, those of later documents are repeats whatever other
@@ -142,7 +149,7 @@ def cut_strings(blocks: DataFrame, shared: DataFrame, length: int, bins: int) ->
             return results[0]
         for number, rows in zip(left.column("block").to_pylist(), left.column("rows")):
             block = Block(rows.as_py())
-            anchors, starts, stops, documents = block.runs(length)
+            anchors, starts, stops, documents = block.runs(length, anchor)
             at = np.minimum(np.searchsorted(wanted, anchors, sorter=order), len(wanted) - 1)
             found = wanted[order[at]] == anchors
             common = right.column("common").to_numpy()[order[at]] & found
@@ -256,12 +263,13 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
         raise ValueError("length must be an even number of at least 24")
     stages = Stages(docs, "passages")
     blocks = stages.put(pack_blocks(docs, key, text))
-    seen = block_anchors(blocks, length).selectExpr(
+    anchor = anchor_size(blocks.agg(F.sum("bytes")).first()[0] or 0, length)
+    seen = block_anchors(blocks, length, anchor).selectExpr(
         "anchor", "block", "places", "count(*) over (partition by anchor) > 1 or several as shared",
         "sum(places) over (partition by anchor) as total")
     shared = stages.put(seen.where("shared").select("anchor", "block", "places", (F.col("total") > bin_bytes // 8).alias("common")))
     # A place with a common anchor takes a whole string, others a few bytes each.
     size = shared.select(F.sum(F.col("places").cast("bigint") * F.when(F.col("common"), length).otherwise(4))).first()[0] or 0
-    strings = cut_strings(blocks, shared.drop("places"), length, 1 + size // bin_bytes)
+    strings = cut_strings(blocks, shared.drop("places"), length, anchor, 1 + size // bin_bytes)
     ranges = stages.put(repeated_ranges(strings, length))
     return _left_over(blocks, ranges).withColumnRenamed("id", key)
