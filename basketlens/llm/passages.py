@@ -1,6 +1,6 @@
 """Remove the passages that a document shares with earlier ones, byte for byte.
 
-Strings of ``length`` bytes that are equal have the same anchor: the smallest hash of
+Whole copies are found by their digest.  Strings of ``length`` bytes that are equal have the same anchor: the smallest hash of
 the short strings in them.  So the places whose anchor occurs in one document only are
 left out, and the others are dealt by their anchors to bins of bounded size.  Within a
 bin, merged Burrows-Wheeler transforms bring equal strings together.
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.llm.staging import Stages
+from basketlens.llm.staging import Stages, small_side
 from basketlens.llm.suffixes import repeated_intervals, sort_places
 
 # Bytes of text that one task holds at a time, in a block of documents and in a bin.
@@ -27,26 +27,35 @@ _STRINGS = "bin bigint, block bigint, id bigint, start int, stop int, string bin
 _NULL_KEY = -(1 << 63)
 
 
-def pack_blocks(docs: DataFrame, key: str, text: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def mark_copies(docs: DataFrame, key: str, text: str, stages: Stages) -> DataFrame:
+    """``id``, ``text`` as bytes and ``copy``: a document with a smaller key has the same whole text."""
+    rows = docs.select(F.coalesce(docs[key].cast("bigint"), F.lit(_NULL_KEY)).alias("id"), docs[text].cast("binary").alias("text"))
+    rows = rows.withColumn("digest", F.unhex(F.sha2("text", 256)))
+    first = rows.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    return rows.join(small_side(stages.put(first.select("digest", "first"))), "digest", "left").select(
+        "id", "text", F.coalesce(F.col("id") > F.col("first"), F.lit(False)).alias("copy"))
+
+
+def pack_blocks(rows: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Documents by the block: ``block``, ``bytes`` (of text) and ``rows``, compressed.  One long text is a block of its own."""
-    schema = pa.schema([("id", pa.int64()), ("text", pa.binary())])
+    schema = pa.schema([("id", pa.int64()), ("text", pa.binary()), ("copy", pa.bool_())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, texts = batch.column("id"), batch.column("text").fill_null(b"")
+            texts = batch.column("text").fill_null(b"")
+            batch = pa.record_batch([batch.column("id"), texts, batch.column("copy")], schema=schema)
             ends = np.cumsum(pa.compute.binary_length(texts).to_numpy(), dtype=np.int64)
             start = 0
-            while start < len(ids):
+            while start < len(batch):
                 before = ends[start - 1] if start else 0
                 stop = max(start + 1, int(np.searchsorted(ends, before + block_bytes, "right")))
                 sink = pa.BufferOutputStream()
                 with pa.ipc.new_stream(sink, schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
-                    stream.write_batch(pa.record_batch([ids[start:stop], texts[start:stop]], schema=schema))
+                    stream.write_batch(batch[start:stop])
                 yield pa.record_batch([pa.array([int(ends[stop - 1] - before)]), pa.array([sink.getvalue().to_pybytes()], pa.binary())],
                                       names=["bytes", "rows"])
                 start = stop
 
-    rows = docs.select(F.coalesce(docs[key].cast("bigint"), F.lit(_NULL_KEY)).alias("id"), docs[text].cast("binary").alias("text"))
     return rows.mapInArrow(run, "bytes bigint, rows binary").withColumn("block", F.monotonically_increasing_id())
 
 
@@ -56,16 +65,19 @@ class Block:
     def __init__(self, rows: bytes):
         table = pa.ipc.open_stream(rows).read_all()
         texts = table.column("text").chunk(0)
-        self.ids = table.column("id").to_numpy()
+        self.ids, self.copy = table.column("id").to_numpy(), table.column("copy").to_numpy()
         self.sizes = pa.compute.binary_length(texts).to_numpy().astype(np.int64)
         self.ends = np.cumsum(self.sizes)
         self.text = np.frombuffer(b"".join(texts.to_pylist()), np.uint8)
 
     def runs(self, length: int, anchor: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Runs of places with one anchor, whose strings end in the same document: anchor, first place, end, document."""
+        """Runs of places with one anchor, whose strings end in the same document: anchor, first place, end, document.
+
+        Copies have none, as their first document stands for them.
+        """
         anchors = string_anchors(self.text, length, anchor)
         whole = np.zeros(len(self.text) + 1, np.int8)
-        long = self.sizes >= length
+        long = (self.sizes >= length) & ~self.copy
         np.add.at(whole, (self.ends - self.sizes)[long], 1)
         np.add.at(whole, (self.ends - length + 1)[long], -1)
         whole = np.cumsum(whole, dtype=np.int8)[:len(anchors)].astype(bool)
@@ -163,7 +175,7 @@ def cut_strings(blocks: DataFrame, shared: DataFrame, length: int, anchor: int,
             np.minimum.at(lowest, texts, ids)
             repeats = ids > lowest[texts]
             results.append(pa.table([
-                pa.array(np.where(repeats, number, keys) % bins), pa.array(np.full(len(ids), number)), pa.array(ids),
+                pa.array(np.where(repeats, starts, keys) % bins), pa.array(np.full(len(ids), number)), pa.array(ids),
                 pa.array(starts.astype(np.int32)), pa.array((stops + length - 1).astype(np.int32)),
                 pa.compute.if_else(pa.array(repeats), pa.scalar(None, pa.binary()), strings)], schema=schema))
         return pa.concat_tables(results)
@@ -221,15 +233,17 @@ def repeated_ranges(strings: DataFrame, length: int) -> DataFrame:
     return strings.groupBy("bin").applyInArrow(run, "block bigint, start int, stop int")
 
 
-def _left_over(blocks: DataFrame, ranges: DataFrame) -> DataFrame:
+def _left_over(blocks: DataFrame, ranges: DataFrame, length: int) -> DataFrame:
+    """The documents of each block without the bytes in the ranges."""
+
     def run(left: pa.Table, right: pa.Table) -> pa.Table:
         results = []
         for rows in left.column("rows"):
             block = Block(rows.as_py())
             depth = np.bincount(right.column("start").to_numpy(), minlength=len(block.text) + 1)
             depth -= np.bincount(right.column("stop").to_numpy(), minlength=len(block.text) + 1)
-            gone = np.cumsum(depth)[:-1] > 0
             begins = block.ends - block.sizes
+            gone = (np.cumsum(depth)[:-1] > 0) | np.repeat(block.copy & (block.sizes >= length), block.sizes)
             edge = np.zeros(len(gone) + 1, bool)
             edge[begins], edge[-1] = True, True
             starts = np.flatnonzero(gone & (edge[:-1] | ~np.concatenate([[False], gone[:-1]])))
@@ -262,7 +276,7 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
     if length % 2 or length < 24:
         raise ValueError("length must be an even number of at least 24")
     stages = Stages(docs, "passages")
-    blocks = stages.put(pack_blocks(docs, key, text))
+    blocks = stages.put(pack_blocks(mark_copies(docs, key, text, stages)))
     anchor = anchor_size(blocks.agg(F.sum("bytes")).first()[0] or 0, length)
     seen = block_anchors(blocks, length, anchor).selectExpr(
         "anchor", "block", "places", "count(*) over (partition by anchor) > 1 or several as shared",
@@ -272,4 +286,4 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
     size = shared.select(F.sum(F.col("places").cast("bigint") * F.when(F.col("common"), length).otherwise(4))).first()[0] or 0
     strings = cut_strings(blocks, shared.drop("places"), length, anchor, 1 + size // bin_bytes)
     ranges = stages.put(repeated_ranges(strings, length))
-    return _left_over(blocks, ranges).withColumnRenamed("id", key)
+    return _left_over(blocks, ranges, length).withColumnRenamed("id", key)

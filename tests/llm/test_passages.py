@@ -41,6 +41,7 @@ def test_against_plain_search(spark, bin_bytes):
             for _ in range(150)]
     rows += [(5, "=" * 400, "a"), (6, "x" + "=" * 300, "a"), (7, "=" * 49, "a"), (8, "ab" * 200, "a"), (9, "ba" * 100, "a"),
              (10, "ab" * 25, "a"), (11, None, "a"), (12, "", "a"), (3, "=" * 50 + "\n" + "=" * 51, "a"), (3, "=" * 60, "a")]
+    rows += [(chance.randrange(10_000), text, "a") for _, text, _ in rows[:40]]
     docs = documents(spark, rows).repartition(3)
     assert removed(docs, bin_bytes=bin_bytes) == expected(rows, 50)
 
