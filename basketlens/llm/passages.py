@@ -1,9 +1,10 @@
 """Remove the passages that a document shares with earlier ones, byte for byte.
 
-Whole copies are found by their digest.  Strings of ``length`` bytes that are equal have the same anchor: the smallest hash of
-the short strings in them.  So the places whose anchor occurs in one document only are
-left out, and the others are dealt by their anchors to bins of bounded size.  Within a
-bin, merged Burrows-Wheeler transforms bring equal strings together.
+Whole copies are found by their digest.  Strings of ``length`` bytes that are equal have
+the same anchor: the smallest hash of the short strings in them.  So the places whose
+anchor occurs in one document only are left out, and the others are dealt by their
+anchors to bins of bounded size.  Within a bin, merged Burrows-Wheeler transforms bring
+equal strings together.
 """
 
 from __future__ import annotations
@@ -127,7 +128,10 @@ def _strings(text: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Arra
 
 
 def block_anchors(blocks: DataFrame, length: int, anchor: int) -> DataFrame:
-    """``anchor``, ``block``, ``several`` (documents of the block have it) and ``places`` (how many)."""
+    """``anchor``, ``places`` (how many have it), ``block`` and ``several`` (documents of the block have it).
+
+    Values that change from row to row stand together, so that the rest compresses well.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -139,17 +143,18 @@ def block_anchors(blocks: DataFrame, length: int, anchor: int) -> DataFrame:
                 first = np.flatnonzero(np.concatenate([[True], anchors[1:] != anchors[:-1]])) if len(anchors) else order
                 several = np.minimum.reduceat(ids, first) < np.maximum.reduceat(ids, first) if len(first) else first > 0
                 places = np.add.reduceat((stops - starts)[order], first) if len(first) else first
-                yield pa.record_batch([pa.array(anchors[first]), pa.array(np.full(len(first), number)), pa.array(several),
-                                       pa.array(places.astype(np.int32))], names=["anchor", "block", "several", "places"])
+                yield pa.record_batch([pa.array(anchors[first]), pa.array(places.astype(np.int32)),
+                                       pa.array(np.full(len(first), number)), pa.array(several)],
+                                      names=["anchor", "places", "block", "several"])
 
-    return blocks.mapInArrow(run, "anchor bigint, block bigint, several boolean, places int")
+    return blocks.mapInArrow(run, "anchor bigint, places int, block bigint, several boolean")
 
 
 def cut_strings(blocks: DataFrame, shared: DataFrame, length: int, anchor: int, bins: int) -> DataFrame:
     """The stretches of each block that have a shared anchor, by bin.
 
     Of equal stretches in a block, those of later documents are repeats whatever other
-    blocks hold; they come without their bytes.  Places with a ``common`` anchor
+    blocks hold; they come with their end instead of their bytes.  Places with a ``common`` anchor
     are dealt by their whole string instead, so that no bin gets them all.
     """
 
@@ -176,7 +181,7 @@ def cut_strings(blocks: DataFrame, shared: DataFrame, length: int, anchor: int,
             repeats = ids > lowest[texts]
             results.append(pa.table([
                 pa.array(np.where(repeats, starts, keys) % bins), pa.array(np.full(len(ids), number)), pa.array(ids),
-                pa.array(starts.astype(np.int32)), pa.array((stops + length - 1).astype(np.int32)),
+                pa.array(starts.astype(np.int32)), pa.array((stops + length - 1).astype(np.int32), mask=~repeats),
                 pa.compute.if_else(pa.array(repeats), pa.scalar(None, pa.binary()), strings)], schema=schema))
         return pa.concat_tables(results)
 
