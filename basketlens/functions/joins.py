@@ -1,37 +1,18 @@
-"""Join helpers with a checked broadcast."""
+"""Lookups of a small table's keys in a much larger one."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Dimension tables up to this many rows are shipped to every task instead of
-# shuffling the fact side.  A catalogue of 50k products is ~2 MB; beyond the
-# bound the join falls back to a shuffle join that adaptive execution may
-# still turn into a broadcast from runtime sizes.
-MAX_BROADCAST_ROWS = 2_000_000
 
-
-def bounded_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``dim`` for broadcast only when its row count is within ``max_rows``.
-
-    The count of a Parquet dimension is answered from file footers, so the
-    check is cheap; a larger or unbounded side is returned unchanged.
-    """
-    n = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if n <= max_rows else dim
-
-
-def rows_not_in(small: DataFrame, history: DataFrame, keys: list[str],
-                max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def rows_not_in(small: DataFrame, history: DataFrame, keys: list[str]) -> DataFrame:
     """Rows of ``small`` whose keys do not occur in the much larger ``history``.
 
     A plain anti-join would shuffle the whole history by key.  Instead the
-    history is first reduced to the keys ``small`` carries by a semi-join
-    against the broadcast keys of ``small`` (the history is scanned in place,
-    only its key columns read), and only that remainder is anti-joined with
-    ``small``.  Beyond ``max_rows`` the semi-join is a shuffle join.  Rows of
+    history is first reduced to the keys ``small`` carries by a semi-join, for
+    which Spark sends the keys of ``small`` to the history's tasks as long as they
+    are few, and only that remainder is anti-joined with ``small``.  Rows of
     ``small`` with a NULL key never match, as in an anti-join.
     """
-    seen = history.select(*keys).join(bounded_broadcast(small.select(*keys), max_rows), keys, "left_semi")
+    seen = history.select(*keys).join(small.select(*keys), keys, "left_semi")
     return small.join(seen, keys, "left_anti")

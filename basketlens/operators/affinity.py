@@ -1,66 +1,64 @@
 """Product affinity: co-purchased pairs, recommendations, frequent sets and rules.
 
-Support counting follows Apriori: a set can only be frequent if all its
-subsets are, so each step first drops products (and pairs) below the support
-threshold and only then builds candidates inside each basket.  Candidates
-come from a self-join of (order, product) rows on the order id, which
-adaptive execution can split when one basket is hot; they are then counted
-with partial aggregation.
+The lines are read once and reduced to baskets: one sorted array of different
+products per order.  Pairs are then built inside each array, without joining
+orders to themselves, and counted with partial aggregation.  Set counting follows
+Apriori: a set can only be frequent if all its subsets are, so products and pairs
+below the minimum are dropped before larger sets are built.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketlens.functions.joins import bounded_broadcast
 from basketlens.functions.ratios import r4
+from basketlens.session import stored
 
 
-def basket_items(lines: DataFrame) -> DataFrame:
-    """Distinct (order_id, product_id) of the lines, NULL products dropped."""
-    return lines.where(F.col("product_id").isNotNull()).select("order_id", "product_id").distinct()
+def order_baskets(lines: DataFrame) -> DataFrame:
+    """``order_id`` and ``items``: the order's different products in order; NULL products are left out."""
+    return lines.groupBy("order_id").agg(F.array_sort(F.collect_set("product_id")).alias("items"))
 
 
-def product_support(items: DataFrame) -> DataFrame:
+def product_support(baskets: DataFrame) -> DataFrame:
     """Orders containing each product."""
-    return items.groupBy("product_id").agg(F.count(F.lit(1)).alias("support"))
-
-
-def _frequent_items(items: DataFrame, min_support) -> DataFrame:
-    frequent = product_support(items).where(F.col("support") >= min_support).select("product_id")
-    return items.join(bounded_broadcast(frequent), "product_id", "left_semi")
+    return baskets.select(F.explode("items").alias("product_id")).groupBy("product_id").agg(F.count(F.lit(1)).alias("support"))
 
 
-def _order_pairs(items: DataFrame) -> DataFrame:
-    """(order_id, a, b) for every two different products of an order, a < b."""
-    left = items.select("order_id", F.col("product_id").alias("a"))
-    right = items.select("order_id", F.col("product_id").alias("b"))
-    return left.join(right, "order_id", "inner").where(F.col("a") < F.col("b"))
+def array_pairs(df: DataFrame, items: str, *keep: str) -> DataFrame:
+    """``a``, ``b`` for every two entries of a sorted array, a before b, and the columns to keep."""
+    firsts = df.select(*keep, items, F.posexplode(items).alias("at", "a"))
+    return firsts.select(*keep, "a", F.explode(F.slice(items, F.col("at") + 2, F.size(items))).alias("b"))
 
 
-def pair_counts(items: DataFrame, min_support) -> DataFrame:
+def pair_counts(baskets: DataFrame, min_support) -> DataFrame:
     """a, b, orders containing both, for pairs with at least ``min_support`` orders."""
-    pairs = _order_pairs(_frequent_items(items, min_support))
-    return (pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("support"))
+    return (array_pairs(baskets, "items").groupBy("a", "b").agg(F.count(F.lit(1)).alias("support"))
             .where(F.col("support") >= min_support))
 
 
 def product_pairs(lines: DataFrame, min_orders: int = 2) -> DataFrame:
     """Unordered product pairs bought together in at least ``min_orders`` orders."""
-    return pair_counts(basket_items(lines), min_orders).select(
-        F.col("a").alias("product_a"), F.col("b").alias("product_b"),
-        F.col("support").alias("pair_orders"))
+    return named_pairs(pair_counts(order_baskets(lines), min_orders))
+
+
+def named_pairs(pairs: DataFrame) -> DataFrame:
+    """Pair counts under the column names of the pairs table."""
+    return pairs.select(F.col("a").alias("product_a"), F.col("b").alias("product_b"), F.col("support").alias("pair_orders"))
 
 
 def product_recommendations(lines: DataFrame, k: int = 5, min_orders: int = 2) -> DataFrame:
     """Top k partners per product by co-purchase orders, ties to the lower partner id.
 
+    The baskets are written once, for the pairs and for the orders of each product.
     The rank filter is planned as a per-group limit, so each task keeps at
     most k partners per product before the final shuffle.
     """
-    items = basket_items(lines)
-    return recommendations_from_pairs(pair_counts(items, min_orders), product_support(items), k)
+    baskets = stored(order_baskets(lines), "baskets")
+    return recommendations_from_pairs(stored(pair_counts(baskets, min_orders), "pairs"), product_support(baskets), k)
 
 
 def recommendations_from_pairs(pairs: DataFrame, support: DataFrame, k: int = 5) -> DataFrame:
@@ -77,51 +75,45 @@ def recommendations_from_pairs(pairs: DataFrame, support: DataFrame, k: int = 5)
                     F.col("rank").cast("int").alias("rank")))
 
 
-def order_count(lines: DataFrame):
-    """Distinct order ids of the lines, as a scalar column."""
-    return lines.agg(F.count_distinct("order_id")).scalar()
-
-
-def min_support_for(lines: DataFrame, share: float = 0.001, floor: int = 2):
-    """max(floor, ceil(share * distinct orders of the lines)) as a scalar column."""
-    n_orders = order_count(lines)
-    return F.greatest(F.lit(floor).cast("long"), F.ceil(n_orders * F.lit(share)).cast("long"))
+def min_support_for(baskets: DataFrame, share: float = 0.001, floor: int = 2) -> int:
+    """max(floor, ceil(share * orders))."""
+    return max(floor, math.ceil(share * baskets.where("order_id is not null").count()))
 
 
 def frequent_itemsets(lines: DataFrame, share: float = 0.001, floor: int = 2) -> DataFrame:
     """Sets of one to three products contained in at least the minimum number of orders.
 
     The minimum is ``max(floor, ceil(share * orders))``.  Triples are built
-    only from frequent pairs: each order's frequent pairs (a, b) and (a, c)
-    sharing their smallest item meet on (order, a), and (b, c) must be a
-    frequent pair too.
+    only from frequent pairs: for each order and product a, the products b that
+    form a frequent pair with a are put in an array, and of its pairs (b, c)
+    the frequent ones count.
     """
-    items = basket_items(lines)
-    min_support = min_support_for(lines, share, floor)
-    singles = product_support(items).where(F.col("support") >= min_support)
-    kept = items.join(bounded_broadcast(singles.select("product_id")), "product_id", "left_semi")
-    order_pairs = _order_pairs(kept)
-    pairs = (order_pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("support"))
-             .where(F.col("support") >= min_support))
-    frequent_pair_keys = pairs.select("a", "b")
-    in_order = order_pairs.join(frequent_pair_keys, ["a", "b"], "left_semi")
-    ab = in_order.select("order_id", "a", "b")
-    ac = in_order.select("order_id", "a", F.col("b").alias("c"))
-    triples = (ab.join(ac, ["order_id", "a"], "inner").where(F.col("b") < F.col("c"))
-               .join(frequent_pair_keys.select(F.col("a").alias("b"), F.col("b").alias("c")),
-                     ["b", "c"], "left_semi")
-               .groupBy("a", "b", "c").agg(F.count(F.lit(1)).alias("support"))
-               .where(F.col("support") >= min_support))
+    baskets = stored(order_baskets(lines), "baskets")
+    return itemsets_of(baskets, min_support_for(baskets, share, floor))
+
+
+def itemsets_of(baskets: DataFrame, min_support: int) -> DataFrame:
+    """Frequent sets of written baskets."""
+    singles = stored(product_support(baskets).where(F.col("support") >= min_support), "frequent_products")
+    kept = (baskets.select("order_id", F.explode("items").alias("product_id"))
+            .join(singles.select("product_id"), "product_id", "left_semi"))
+    # Only baskets of two frequent products or more can hold a pair.
+    kept = stored(kept.groupBy("order_id").agg(F.array_sort(F.collect_list("product_id")).alias("items"))
+                  .where(F.size("items") > 1), "pruned_baskets")
+    pairs = stored(pair_counts(kept, min_support), "frequent_pairs")
+    keys = pairs.select("a", "b")
+    partners = (array_pairs(kept, "items", "order_id").join(keys, ["a", "b"], "left_semi")
+                .groupBy("order_id", "a").agg(F.array_sort(F.collect_list("b")).alias("partners")).where(F.size("partners") > 1))
+    triples = (array_pairs(partners.withColumnRenamed("a", "first"), "partners", "first").join(keys, ["a", "b"], "left_semi")
+               .groupBy("first", "a", "b").agg(F.count(F.lit(1)).alias("support")).where(F.col("support") >= min_support))
     none = F.lit(None).cast("long")
-    return (singles.select(F.lit(1).alias("size"), F.col("product_id").alias("product_1"),
-                           none.alias("product_2"), none.alias("product_3"), "support")
-            .unionByName(pairs.select(F.lit(2).alias("size"), F.col("a").alias("product_1"),
-                                      F.col("b").alias("product_2"), none.alias("product_3"), "support"))
-            .unionByName(triples.select(F.lit(3).alias("size"), F.col("a").alias("product_1"),
-                                        F.col("b").alias("product_2"), F.col("c").alias("product_3"),
-                                        "support"))
-            .select(F.col("size").cast("int").alias("size"), "product_1", "product_2", "product_3",
-                    F.col("support").alias("support_orders")))
+
+    def sets(df: DataFrame, *products) -> DataFrame:
+        names = [p.alias(f"product_{i}") for i, p in enumerate([*products, none, none][:3], 1)]
+        return df.select(F.lit(len(products)).alias("size"), *names, F.col("support").alias("support_orders"))
+
+    return (sets(singles, F.col("product_id")).unionByName(sets(pairs, F.col("a"), F.col("b")))
+            .unionByName(sets(triples, F.col("first"), F.col("a"), F.col("b"))))
 
 
 def association_rules(lines: DataFrame, share: float = 0.001, floor: int = 2,
@@ -132,10 +124,10 @@ def association_rules(lines: DataFrame, share: float = 0.001, floor: int = 2,
     (support(consequent) / orders).  Every subset of a frequent set is
     frequent, so the antecedent's support is looked up among the sets.
     """
-    # The sets feed five rule shapes and two support lookups; a reliable
-    # checkpoint computes them once and cuts the lineage.
-    sets = frequent_itemsets(lines, share, floor).checkpoint()
-    n_orders = order_count(lines)
+    baskets = stored(order_baskets(lines), "baskets")
+    n_orders = F.lit(baskets.where("order_id is not null").count())
+    # The sets feed five rule shapes and two support lookups.
+    sets = stored(itemsets_of(baskets, min_support_for(baskets, share, floor)), "frequent_sets")
     p1, p2, p3 = F.col("product_1"), F.col("product_2"), F.col("product_3")
     pairs = sets.where(F.col("size") == 2)
     triples = sets.where(F.col("size") == 3)

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketlens.functions.joins import bounded_broadcast
 from basketlens.operators.features import user_lifetime_products
 from basketlens.operators.profiles import order_basket_sizes
 
@@ -86,6 +85,6 @@ def approx_top_products(lines: DataFrame, phi: float = 0.001) -> DataFrame:
 
 def approx_distinct_products_by_department(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Approximate distinct products bought per department of catalogued lines."""
-    catalogue = bounded_broadcast(products.select("product_id", "department_id"))
+    catalogue = products.select("product_id", "department_id")
     return (lines.join(catalogue, "product_id", "inner").groupBy("department_id")
             .agg(F.approx_count_distinct("product_id", DISTINCT_RSD).cast("long").alias("approx_products")))

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketlens.functions.joins import bounded_broadcast
 from basketlens.functions.ratios import r4
 from basketlens.operators.features import user_lifetime_products
 from basketlens.operators.profiles import order_basket_sizes
@@ -60,7 +59,7 @@ def product_popularity(orders: DataFrame, lines: DataFrame, products: DataFrame)
         F.count_if(F.col("reordered") == 1).alias("reordered_lines"),
         F.count("reordered").alias("known_reordered"),
     )
-    names = bounded_broadcast(products.select("product_id", "product_name"))
+    names = products.select("product_id", "product_name")
     rank = F.row_number().over(Window.orderBy(F.col("lines").desc(), F.col("product_id")))
     return (stats.join(names, "product_id", "left").select(
         rank.alias("rank"), "product_id", "product_name", "lines", "orders", "users",
@@ -71,14 +70,14 @@ def product_popularity(orders: DataFrame, lines: DataFrame, products: DataFrame)
 def department_reorder_rates(lines: DataFrame, products: DataFrame, aisles: DataFrame,
                              departments: DataFrame) -> DataFrame:
     """Lines, reordered lines and reorder rate per (department, aisle), with names."""
-    catalogue = bounded_broadcast(products.select("product_id", "department_id", "aisle_id"))
+    catalogue = products.select("product_id", "department_id", "aisle_id")
     grouped = (lines.join(catalogue, "product_id", "inner")
                .groupBy("department_id", "aisle_id").agg(
                    F.count(F.lit(1)).alias("lines"),
                    F.count_if(F.col("reordered") == 1).alias("reordered_lines"),
                    F.count("reordered").alias("known")))
     return (grouped
-            .join(bounded_broadcast(departments.select("department_id", "department")), "department_id", "left")
-            .join(bounded_broadcast(aisles.select("aisle_id", "aisle")), "aisle_id", "left")
+            .join(departments.select("department_id", "department"), "department_id", "left")
+            .join(aisles.select("aisle_id", "aisle"), "aisle_id", "left")
             .select("department_id", "aisle_id", "department", "aisle", "lines", "reordered_lines",
                     F.when(F.col("known") > 0, F.col("reordered_lines") / F.col("known")).alias("reorder_rate")))

@@ -1,9 +1,8 @@
 """Shared per-user profiles that most features and segments are built from.
 
 ``order_profile`` needs the orders only.  ``basket_profile`` joins the lines
-to the orders once (the largest shuffle of the library) and the product
-catalogue by a checked broadcast, and computes every per-user line statistic
-in that single pass.
+to the orders once (the largest shuffle of the library) and computes every
+per-user line statistic in that single pass.
 """
 
 from __future__ import annotations
@@ -11,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.functions.joins import bounded_broadcast
 from basketlens.functions.ratios import r4
 
 
@@ -42,48 +40,40 @@ def basket_profile(orders: DataFrame, lines: DataFrame, products: DataFrame | No
     department and aisle counts only see lines whose product is catalogued.
     They are NULL when no line of the user matches a product.
 
-    Two partial aggregations replace one aggregation with five distinct
-    counts: per (user, order) for items, reorders and baskets, and per
-    (user, product) for the distinct product, department and aisle counts
-    (department and aisle follow from the product).  Both reduce rows before
-    their shuffle, and neither collects a user's lines in one place.
+    The lines are reduced to one row per order before they meet the orders.  Each
+    order then gives one row per product and one without a product, which carries its
+    totals, so that a single grouping by user and product serves all counts.  The
+    catalogue joins only after it, and no user's lines are collected in one place.
     """
-    joined = lines_of_orders(orders, lines)
+    per_order = lines.groupBy("order_id").agg(
+        F.count("product_id").alias("items"), F.sum("reordered").alias("reordered"), F.collect_set("product_id").alias("products"))
+    totals = ["items", "reordered", "order_number"]
+    rows = per_order.join(orders.select("order_id", "user_id", "order_number"), "order_id").select(
+        "user_id", *totals, F.explode(F.concat(F.array(F.lit(None).cast("long")), "products")).alias("product_id"))
+    whole = F.col("product_id").isNull()
+    per_product = rows.groupBy("user_id", "product_id").agg(
+        F.sum(F.when(whole, F.col("items"))).alias("items"), F.sum(F.when(whole, F.col("reordered"))).alias("reordered"),
+        F.max("order_number").alias("order_number"), F.count_if(whole).alias("orders"))
     if products is not None:
-        catalogue = bounded_broadcast(
-            products.select("product_id", "department_id", "aisle_id", F.lit(True).alias("_known")))
-        joined = joined.join(catalogue, "product_id", "left")
+        per_product = per_product.join(
+            products.select("product_id", "department_id", "aisle_id", F.lit(True).alias("_known")), "product_id", "left")
     else:
-        joined = joined.select("*", F.lit(None).cast("int").alias("department_id"),
-                               F.lit(None).cast("int").alias("aisle_id"),
-                               F.lit(None).cast("boolean").alias("_known"))
-    per_order = (joined.groupBy("user_id", "order_id")
-                 .agg(F.count("product_id").alias("items"), F.sum("reordered").alias("reordered"),
-                      F.max("order_number").alias("order_number"))
-                 .groupBy("user_id")
-                 .agg(F.sum("items").alias("total_products"),
-                      F.count(F.lit(1)).alias("total_order_check"),
-                      F.sum("reordered").cast("long").alias("reordered_sum"),
-                      F.max("order_number").alias("max_level_with_lines")))
-    per_product = (joined.where(F.col("product_id").isNotNull())
-                   .groupBy("user_id", "product_id")
-                   .agg(F.max("department_id").alias("department_id"), F.max("aisle_id").alias("aisle_id"),
-                        F.max("_known").alias("_known"))
-                   .groupBy("user_id")
-                   .agg(F.count(F.lit(1)).alias("unique_products"),
-                        F.count("_known").alias("matched_products"),
-                        F.count_distinct("department_id").alias("departments"),
-                        F.count_distinct("aisle_id").alias("aisles")))
-    agg = per_order.join(per_product, "user_id", "left")
-    matched = F.coalesce(F.col("matched_products"), F.lit(0)) > 0
+        per_product = per_product.select("*", *[F.lit(None).cast("int").alias(c) for c in ("department_id", "aisle_id", "_known")])
+    agg = per_product.groupBy("user_id").agg(
+        F.sum("items").alias("total_products"), F.sum("orders").alias("total_order_check"),
+        F.sum("reordered").cast("long").alias("reordered_sum"), F.max("order_number").alias("max_level_with_lines"),
+        F.count("product_id").alias("unique_products"), F.count("_known").alias("matched_products"),
+        # There are few departments and aisles, so their sets stay small.
+        F.size(F.collect_set("department_id")).cast("long").alias("departments"),
+        F.size(F.collect_set("aisle_id")).cast("long").alias("aisles"))
+    matched = F.col("matched_products") > 0
     return agg.select(
-        "user_id", "total_products", F.coalesce("unique_products", F.lit(0)).alias("unique_products"),
-        "total_order_check",
+        "user_id", "total_products", "unique_products", "total_order_check",
         r4("total_products", "total_order_check").alias("avg_basket_size"),
         r4("reordered_sum", "total_products").alias("reorder_ratio"),
         F.when(matched, F.col("departments")).alias("unique_department"),
         F.when(matched, F.col("aisles")).alias("unique_aisle"),
-        F.coalesce("matched_products", F.lit(0)).alias("matched_products"), "max_level_with_lines",
+        "matched_products", "max_level_with_lines",
     )
 
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.functions.joins import bounded_broadcast
 from basketlens.functions.labels import (
     DEFAULT_CUTS,
     HIGH_LOYALTY,
@@ -23,7 +22,7 @@ from basketlens.operators.profiles import lines_of_orders
 
 def user_departments(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
     """Distinct departments per user over lines whose product is catalogued."""
-    catalogue = bounded_broadcast(products.select("product_id", "department_id"))
+    catalogue = products.select("product_id", "department_id")
     return (lines_of_orders(orders, lines).join(catalogue, "product_id", "inner")
             .groupBy("user_id").agg(F.count_distinct("department_id").alias("depts")))
 
@@ -83,7 +82,7 @@ def favourite_department(orders: DataFrame, lines: DataFrame, products: DataFram
     an ordering struct are both partial aggregates, so a user with very many
     lines never lands whole in one task.
     """
-    catalogue = bounded_broadcast(products.select("product_id", "department_id"))
+    catalogue = products.select("product_id", "department_id")
     counts = (lines_of_orders(orders, lines).join(catalogue, "product_id", "inner")
               .groupBy("user_id", "department_id").agg(F.count(F.lit(1)).alias("n")))
     dept = F.col("department_id")

@@ -1,41 +1,31 @@
 """Per-user order sequences and time-of-day counts.
 
-Running totals are taken over a user's distinct order numbers (orders that
-share a number share the total), then joined back to the orders.  The window
-therefore holds at most one row per order number of a user, and the join back
-is an equi-join that adaptive execution can split when one user is hot.
+Windows hold one user's orders, which are sorted and spilled by Spark, and several
+windows over the users share one shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def running_gap_by_level(orders: DataFrame, fill_null: bool) -> DataFrame:
-    """user_id, order_number, running gap total up to and including that number."""
-    gap = F.col("days_since_prior_order")
-    per_level = orders.groupBy("user_id", "order_number").agg(
-        F.sum(F.coalesce(gap, F.lit(0.0)) if fill_null else gap).alias("level_gap"))
-    upto = (Window.partitionBy("user_id").orderBy("order_number")
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return per_level.select("user_id", "order_number",
-                            F.sum("level_gap").over(upto).alias("running_days"))
+def running_gap(gap: Column) -> Column:
+    """Total of a user's gaps up to and including each order's number; equal numbers share it."""
+    return F.sum(gap).over(Window.partitionBy("user_id").orderBy("order_number")
+                           .rangeBetween(Window.unboundedPreceding, Window.currentRow))
 
 
 def order_timeline(orders: DataFrame) -> DataFrame:
     """Running sum of a user's gaps at every order; NULL until a gap is known."""
-    running = running_gap_by_level(orders, fill_null=False)
-    return (orders.select("order_id", "user_id", "order_number")
-            .join(running, ["user_id", "order_number"], "inner")
-            .select("order_id", "user_id", "order_number",
-                    F.col("running_days").alias("cumulative_days")))
+    return orders.select("order_id", "user_id", "order_number",
+                         running_gap(F.col("days_since_prior_order")).alias("cumulative_days"))
 
 
 def user_recency(orders: DataFrame) -> DataFrame:
     """Each user's largest running day count, the largest over all users, and the gap."""
-    last = (running_gap_by_level(orders, fill_null=True)
-            .groupBy("user_id").agg(F.max("running_days").alias("last_day")))
+    days = running_gap(F.coalesce("days_since_prior_order", F.lit(0.0)))
+    last = orders.select("user_id", days.alias("day")).groupBy("user_id").agg(F.max("day").alias("last_day"))
     global_max = last.agg(F.max("last_day")).scalar()
     return last.select("user_id", "last_day", global_max.alias("global_max_day"),
                        (global_max - F.col("last_day")).alias("true_recency_days"))
@@ -43,11 +33,9 @@ def user_recency(orders: DataFrame) -> DataFrame:
 
 def first_last_order(orders: DataFrame) -> DataFrame:
     """The user's lowest and highest order number on each of the user's orders."""
-    bounds = orders.groupBy("user_id").agg(F.min("order_number").alias("first_order"),
-                                           F.max("order_number").alias("last_order"))
-    return (orders.select("order_id", "user_id", "order_number")
-            .join(bounds, "user_id", "inner")
-            .select("order_id", "user_id", "order_number", "first_order", "last_order"))
+    user = Window.partitionBy("user_id")
+    return orders.select("order_id", "user_id", "order_number", F.min("order_number").over(user).alias("first_order"),
+                         F.max("order_number").over(user).alias("last_order"))
 
 
 def previous_order_gap(orders: DataFrame) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.functions.joins import bounded_broadcast
 from basketlens.functions.labels import DEFAULT_CUTS, Cuts, basket_label, diversity_label, loyalty_label, speed_label
 from basketlens.operators.conform import clean_orders, conform_orders
 from basketlens.operators.features import MASTER_COLUMNS, avg_order_hour, user_master_features, user_master_frame
@@ -80,12 +79,11 @@ def refresh_features_incremental(warehouse: Warehouse, base_orders_raw: DataFram
     inserted = applier.inserted_orders()
     if inserted is None:
         inserted = applier.base_orders.limit(0)
-    # Changed users are bounded by the uploads, so they are broadcast (after a
-    # size check) into the scans of the full orders, lines and feature tables.
-    touched = bounded_broadcast(inserted.select("user_id").distinct())
+    # Changed users are few, so Spark sends them to the scans of the orders, lines and features.
+    touched = inserted.select("user_id").distinct()
     t_orders = warehouse.spark.read.parquet(
         warehouse.stage("touched_orders", orders_after.join(touched, "user_id", "left_semi")))
-    t_lines = lines_after.join(bounded_broadcast(t_orders.select("order_id")), "order_id", "left_semi")
+    t_lines = lines_after.join(t_orders.select("order_id"), "order_id", "left_semi")
     after = user_master_features(t_orders, t_lines, products)
     before = features.select(*MASTER_COLUMNS).join(touched, "user_id", "left_semi")
     changed = (after.alias("a").join(before.alias("b"), F.col("a.user_id") == F.col("b.user_id"), "left")

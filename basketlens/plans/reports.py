@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.functions.joins import bounded_broadcast
 from basketlens.operators import affinity, baskets, lifetable, sequences
 from basketlens.operators.conform import clean_orders, conform_orders
-from basketlens.operators.sequences import running_gap_by_level
+from basketlens.operators.sequences import running_gap
+from basketlens.session import stored
 from basketlens.sources.warehouse import Warehouse
 
 
@@ -37,24 +37,22 @@ def build_retention_report(warehouse: Warehouse, orders_raw: DataFrame) -> DataF
 def order_facts(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
     """One row per order with basket size, distinct products, reorders and unknown lines.
 
-    Lines are reduced per order before they meet the orders, and the
-    catalogue is a checked broadcast, so the only large shuffle is the lines'
-    own aggregation by order_id.
+    Lines are reduced per order before they meet the orders.
     """
-    known = bounded_broadcast(products.select("product_id", F.lit(True).alias("_known")))
+    known = products.select("product_id", F.lit(True).alias("_known"))
     per_order = (lines.join(known, "product_id", "left").groupBy("order_id").agg(
         F.count("product_id").alias("basket_size"),
         F.count_distinct("product_id").alias("distinct_products"),
         F.coalesce(F.sum("reordered"), F.lit(0)).cast("long").alias("reordered_items"),
         F.count_if(F.col("_known").isNull()).alias("unknown_product_lines")))
-    running = running_gap_by_level(orders, fill_null=True)
+    days = running_gap(F.coalesce("days_since_prior_order", F.lit(0.0)))
     counts = ["basket_size", "distinct_products", "reordered_items", "unknown_product_lines"]
-    return (orders.select("order_id", "user_id", "order_number", "order_hour_of_day", "days_since_prior_order")
+    return (orders.select("order_id", "user_id", "order_number", "order_hour_of_day", "days_since_prior_order",
+                          days.alias("cumulative_days"))
             .join(per_order, "order_id", "left")
-            .join(running, ["user_id", "order_number"], "inner")
             .select("order_id", "user_id", "order_number", "order_hour_of_day", "days_since_prior_order",
                     *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts],
-                    F.col("running_days").alias("cumulative_days")))
+                    "cumulative_days"))
 
 
 def build_order_facts(warehouse: Warehouse, orders_raw: DataFrame, lines: DataFrame,
@@ -72,7 +70,7 @@ def build_order_facts(warehouse: Warehouse, orders_raw: DataFrame, lines: DataFr
 
 def with_product_names(recs: DataFrame, products: DataFrame) -> DataFrame:
     """Attach both catalogue names to recommendation rows (NULL when uncatalogued)."""
-    names = bounded_broadcast(products.select("product_id", "product_name"))
+    names = products.select("product_id", "product_name")
     partner = names.select(F.col("product_id").alias("recommended_id"),
                            F.col("product_name").alias("recommended_name"))
     return (recs.join(names, "product_id", "left").join(partner, "recommended_id", "left")
@@ -83,15 +81,11 @@ def with_product_names(recs: DataFrame, products: DataFrame) -> DataFrame:
 def build_recommendations(warehouse: Warehouse, lines: DataFrame, products: DataFrame, k: int = 5,
                           min_orders: int = 2) -> DataFrame:
     """Write the pairs table, then rank partners from it and replace the recommendation table."""
-    spark = warehouse.spark
-    pairs_path = warehouse.stage("product_pairs", affinity.product_pairs(lines, min_orders))
-    pairs = spark.read.parquet(pairs_path).select(
-        F.col("product_a").alias("a"), F.col("product_b").alias("b"), F.col("pair_orders").alias("support"))
-    support = affinity.product_support(affinity.basket_items(lines))
-    recs = with_product_names(affinity.recommendations_from_pairs(pairs, support, k), products)
-    recs_path = warehouse.stage("recommendations", recs)
-    warehouse.publish({"product_pairs": pairs_path, "recommendations": recs_path})
-    return spark.read.parquet(recs_path)
+    baskets = stored(affinity.order_baskets(lines), "baskets")
+    pairs = stored(affinity.pair_counts(baskets, min_orders), "pairs")
+    warehouse.write("product_pairs", affinity.named_pairs(pairs))
+    best = affinity.recommendations_from_pairs(pairs, affinity.product_support(baskets), k)
+    return warehouse.write("recommendations", with_product_names(best, products))
 
 
 def chart_series(orders: DataFrame, lines: DataFrame, top_pairs: int = 20) -> DataFrame:

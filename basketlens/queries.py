@@ -453,6 +453,13 @@ def customer_segmentation_model(spark: SparkSession, folder: str) -> DataFrame:
                                               t.user_orders, t.order_products_prior, t.products)
 
 
+def user_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten new products for every user, from what users with similar purchases bought."""
+    from basketlens.plans import recommender
+    t = Tables(spark, folder)
+    return recommender.user_recommendations(_warehouse(spark, "user_recommendations"), t.user_orders, t.order_products_prior)
+
+
 # Streaming tiles and ingest ---------------------------------------------------
 # The stream reads the stored table's files; the tile state lives in a fresh run folder.
 

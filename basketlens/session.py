@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the library is tuned for.  Adaptive execution re-plans joins from
 # runtime sizes, coalesces small shuffle partitions and splits skewed ones.
@@ -51,3 +51,10 @@ def shared_folder(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job inside the shared folder."""
     return f"{shared_folder(spark)}/basketlens/{job}/run-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` to a fresh run folder and return the written table, so that later uses read it."""
+    path = run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

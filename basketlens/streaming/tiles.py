@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from basketlens.functions.joins import bounded_broadcast, rows_not_in
+from basketlens.functions.joins import rows_not_in
 from basketlens.operators.conform import dedupe_orders
 from basketlens.sources.schemas import ORDER_LINES, ORDERS_FEED
 from basketlens.streaming.log import EpochLog
@@ -136,7 +136,7 @@ class LineTiles:
         counts = (self.log.read("product_counts", _PRODUCT_COUNTS).groupBy("product_id")
                   .agg(F.sum("lines").cast("long").alias("lines")))
         top = counts.orderBy(F.col("lines").desc(), "product_id").limit(k)
-        names = bounded_broadcast(products.select("product_id", "product_name"))
+        names = products.select("product_id", "product_name")
         return (top.join(names, "product_id", "left")
                 .select(F.row_number().over(Window.orderBy(F.col("lines").desc(), "product_id"))
                         .cast("int").alias("rank"), "product_id", "product_name", "lines"))

@@ -15,21 +15,24 @@ def _expected(small, history, width):
                   key=repr)
 
 
-@pytest.mark.parametrize("max_rows", [1_000, 0])
-def test_rows_not_in_matches_brute_force(spark, max_rows):
+@pytest.mark.parametrize("threshold", ["10MB", "-1"])
+def test_rows_not_in_matches_brute_force(spark, threshold):
     rng = random.Random(7)
     ids = [None, *range(40)]
-    # Repeated rows, NULL keys and keys on both sides; a bound of 0 forces the shuffle path.
+    # Repeated rows, NULL keys and keys on both sides; without a threshold nothing is broadcast.
     small = [(rng.choice(ids), rng.choice([None, 1, 2]), i % 3) for i in range(120)]
     small += small[:10]
     history = [(rng.choice(ids), rng.choice([None, 1, 2])) for _ in range(300)]
     s = spark.createDataFrame(small, "a bigint, b int, v int")
     h = spark.createDataFrame(history, "a bigint, b int")
 
-    got = sorted(map(tuple, rows_not_in(s, h, ["a", "b"], max_rows).collect()), key=repr)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    got = sorted(map(tuple, rows_not_in(s, h, ["a", "b"]).collect()), key=repr)
     assert got == _expected(small, history, 2)
 
-    one = sorted(map(tuple, rows_not_in(s, h.select("a"), ["a"], max_rows).collect()), key=repr)
+    one = sorted(map(tuple, rows_not_in(s, h.select("a"), ["a"]).collect()), key=repr)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert one == _expected(small, [(a,) for a, _ in history], 1)
 
 
