@@ -10,6 +10,7 @@ from basketlens.operators.conform import clean_orders, conform_orders
 from basketlens.operators.features import MASTER_COLUMNS, avg_order_hour, user_master_features, user_master_frame
 from basketlens.operators.segments import favourite_department
 from basketlens.plans.uploads import UploadApplier
+from basketlens.session import stored
 from basketlens.sources.warehouse import Warehouse
 
 # Feature tables are stored in this many hash buckets of user_id, so an
@@ -40,14 +41,9 @@ def user_features(orders: DataFrame, lines: DataFrame, products: DataFrame,
 def build_user_features(warehouse: Warehouse, orders_raw: DataFrame, lines: DataFrame,
                         products: DataFrame, cuts: Cuts = DEFAULT_CUTS) -> DataFrame:
     """Rebuild the feature table as a whole and report orders rejected for a missing key."""
-    orders = warehouse.spark.read.parquet(warehouse.stage("clean_orders", clean_orders(orders_raw)))
-    features = user_features(orders, lines, products, cuts)
-    staged = {
-        "user_features": warehouse.stage("user_features", features),
-        "orders_rejected": warehouse.stage("orders_rejected", conform_orders(orders_raw).rejected),
-    }
-    warehouse.publish(staged)
-    return warehouse.spark.read.parquet(staged["user_features"])
+    orders = stored(clean_orders(orders_raw), "clean_orders")
+    warehouse.write("orders_rejected", conform_orders(orders_raw).rejected)
+    return warehouse.write("user_features", user_features(orders, lines, products, cuts))
 
 
 def _differs(left: str, right: str, columns: list[str]) -> Column:
@@ -68,35 +64,27 @@ def refresh_features_incremental(warehouse: Warehouse, base_orders_raw: DataFram
     changed or new rows.
     """
     applier = UploadApplier(warehouse, base_orders_raw, base_lines)
-    features = warehouse.read_buckets("user_master_features")
+    features = warehouse.read("user_master_features")
     if features is None:
         before = user_master_features(applier.base_orders, base_lines, products)
-        warehouse.publish(warehouse.stage_buckets(
-            "user_master_features", before.withColumn("bucket", user_bucket(F.col("user_id")))))
-        features = warehouse.read_buckets("user_master_features")
+        before = stored(before.withColumn("bucket", user_bucket(F.col("user_id"))), "first_features")
+        warehouse.replace_parts("user_master_features", before, "bucket")
+        features = warehouse.read("user_master_features") or before
     applier.apply(uploads)
     orders_after, lines_after = applier.orders(), applier.lines()
-    inserted = applier.inserted_orders()
-    if inserted is None:
-        inserted = applier.base_orders.limit(0)
     # Changed users are few, so Spark sends them to the scans of the orders, lines and features.
-    touched = inserted.select("user_id").distinct()
-    t_orders = warehouse.spark.read.parquet(
-        warehouse.stage("touched_orders", orders_after.join(touched, "user_id", "left_semi")))
+    touched = applier.inserted_orders().select("user_id").distinct()
+    t_orders = stored(orders_after.join(touched, "user_id", "left_semi"), "touched_orders")
     t_lines = lines_after.join(t_orders.select("order_id"), "order_id", "left_semi")
     after = user_master_features(t_orders, t_lines, products)
     before = features.select(*MASTER_COLUMNS).join(touched, "user_id", "left_semi")
     changed = (after.alias("a").join(before.alias("b"), F.col("a.user_id") == F.col("b.user_id"), "left")
                .where(F.col("b.user_id").isNull() | _differs("b", "a", MASTER_COLUMNS[1:]))
                .select("a.*"))
-    changed_path = warehouse.stage("feature_changes", changed)
-    changed = warehouse.spark.read.parquet(changed_path)
-    buckets = changed.select(user_bucket(F.col("user_id")).alias("bucket")).distinct()
-    kept = (features.select(*MASTER_COLUMNS).withColumn("bucket", user_bucket(F.col("user_id")))
-            .join(buckets, "bucket", "left_semi")
+    changed = stored(changed.withColumn("bucket", user_bucket(F.col("user_id"))), "feature_changes")
+    # The bucket is the table's partition column, so only the buckets of changed users are read.
+    kept = (features.join(changed.select("bucket").distinct(), "bucket", "left_semi")
             .join(changed.select("user_id"), "user_id", "left_anti"))
-    merged = kept.unionByName(changed.withColumn("bucket", user_bucket(F.col("user_id"))))
-    pointers = warehouse.stage_buckets("user_master_features", merged)
-    pointers["feature_changes"] = changed_path
-    warehouse.publish(pointers)
-    return changed
+    merged = stored(kept.select(*changed.columns).unionByName(changed), "merged_features")
+    warehouse.replace_parts("user_master_features", merged, "bucket")
+    return changed.drop("bucket")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from basketlens.operators.conform import clean_orders
 from basketlens.operators.features import user_master_features
+from basketlens.session import stored
 from basketlens.sources.warehouse import Warehouse
 
 # Features that do not reveal the churn proxy (the largest gap and anything
@@ -46,8 +47,7 @@ def churn_prediction(warehouse: Warehouse, orders_raw: DataFrame, lines: DataFra
             .fillna(0.0, CHURN_FEATURES)
             .withColumn("held_out", held_out_flag(F.col("user_id"), seed))
             .withColumn("label", F.col("churned").cast("double")))
-    data_path = warehouse.stage("churn_training_data", data)
-    data = spark.read.parquet(data_path)
+    data = warehouse.write("churn_training_data", data)
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=CHURN_FEATURES, outputCol="raw_features"),
         StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
@@ -64,10 +64,8 @@ def churn_prediction(warehouse: Warehouse, orders_raw: DataFrame, lines: DataFra
                                     "held_out_auc double, held_out_users bigint, model_path string")
     scores = scored.select("user_id", "churned", "held_out",
                            vector_to_array("probability")[1].alias("churn_probability"))
-    staged = {"churn_scores": warehouse.stage("churn_scores", scores),
-              "churn_metrics": warehouse.stage("churn_metrics", metrics)}
-    warehouse.publish(staged)
-    return spark.read.parquet(staged["churn_scores"])
+    warehouse.write("churn_metrics", metrics)
+    return warehouse.write("churn_scores", scores)
 
 
 def _filled(master: DataFrame, columns: list[str]) -> DataFrame:
@@ -117,13 +115,13 @@ def customer_segmentation_model(warehouse: Warehouse, orders_raw: DataFrame, lin
     master = user_master_features(clean_orders(orders_raw), lines, products)
     # Written once: the scaling statistics, the scaled features and the raw
     # cluster means all read this table instead of recomputing the features.
-    filled = spark.read.parquet(warehouse.stage("segmentation_inputs", _filled(master, SEGMENT_FEATURES)))
+    filled = stored(_filled(master, SEGMENT_FEATURES), "segmentation_inputs")
     z = _standardised(filled, SEGMENT_FEATURES)
     vectors = VectorAssembler(inputCols=SEGMENT_FEATURES, outputCol="features").transform(z)
     model = KMeans(k=k, seed=seed, maxIter=100, tol=0.0, featuresCol="features").fit(vectors)
     centres = {i: [float(v) for v in c] for i, c in enumerate(model.clusterCenters())}
     cluster, _ = _nearest(SEGMENT_FEATURES, centres)
-    assigned = z.withColumn("cluster", cluster).checkpoint()
+    assigned = stored(z.withColumn("cluster", cluster), "segments")
     while True:
         means = assigned.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in SEGMENT_FEATURES]).collect()
         centres = {r["cluster"]: [r[c] for c in SEGMENT_FEATURES] for r in means}
@@ -139,7 +137,7 @@ def customer_segmentation_model(warehouse: Warehouse, orders_raw: DataFrame, lin
                 moved = moved.withColumn("next", F.when(F.col("user_id") == far[0]["user_id"], empty[0]).otherwise(F.col("next")))
         if moved.where(F.col("next") != F.col("cluster")).isEmpty():
             break
-        assigned = moved.select("user_id", *SEGMENT_FEATURES, F.col("next").alias("cluster")).checkpoint()
+        assigned = stored(moved.select("user_id", *SEGMENT_FEATURES, F.col("next").alias("cluster")), "segments")
     members = assigned.select("user_id", F.col("cluster").cast("int").alias("cluster"),
                               own.alias("distance"))
     centre_rows = [(i, *centres[i]) for i in sorted(centres)]
@@ -148,8 +146,5 @@ def customer_segmentation_model(warehouse: Warehouse, orders_raw: DataFrame, lin
     raw_means = (filled.join(members.select("user_id", "cluster"), "user_id")
                  .groupBy("cluster").agg(F.count(F.lit(1)).alias("members"),
                                          *[F.avg(c).alias(f"mean_{c}") for c in SEGMENT_FEATURES]))
-    staged = {"segment_members": warehouse.stage("segment_members", members),
-              "segment_centres": warehouse.stage("segment_centres",
-                                                 centre_df.join(raw_means, "cluster", "left"))}
-    warehouse.publish(staged)
-    return spark.read.parquet(staged["segment_members"])
+    warehouse.write("segment_centres", centre_df.join(raw_means, "cluster", "left"))
+    return warehouse.write("segment_members", members)

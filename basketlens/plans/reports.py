@@ -12,14 +12,9 @@ from basketlens.session import stored
 from basketlens.sources.warehouse import Warehouse
 
 
-def staged_clean_orders(warehouse: Warehouse, orders_raw: DataFrame) -> DataFrame:
-    """Deduplicate the feed once and write it, so every table of a job reads the result."""
-    return warehouse.spark.read.parquet(warehouse.stage("clean_orders", clean_orders(orders_raw)))
-
-
 def build_retention_report(warehouse: Warehouse, orders_raw: DataFrame) -> DataFrame:
-    """Write the retention tables and the side-by-side report; publish them together."""
-    orders = staged_clean_orders(warehouse, orders_raw)
+    """Write the retention tables and the side-by-side report."""
+    orders = stored(clean_orders(orders_raw), "clean_orders")
     tables = {
         "retention_curve": lifetable.retention_curve(orders),
         "lifespan_distribution": lifetable.lifespan_distribution(orders),
@@ -29,9 +24,8 @@ def build_retention_report(warehouse: Warehouse, orders_raw: DataFrame) -> DataF
         "orders_rejected": conform_orders(orders_raw).rejected,
         "retention_report": lifetable.retention_report(orders),
     }
-    staged = {name: warehouse.stage(name, df) for name, df in tables.items()}
-    warehouse.publish(staged)
-    return warehouse.spark.read.parquet(staged["retention_report"]).orderBy("order_level")
+    written = {name: warehouse.write(name, df) for name, df in tables.items()}
+    return written["retention_report"].orderBy("order_level")
 
 
 def order_facts(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -58,14 +52,9 @@ def order_facts(orders: DataFrame, lines: DataFrame, products: DataFrame) -> Dat
 def build_order_facts(warehouse: Warehouse, orders_raw: DataFrame, lines: DataFrame,
                       products: DataFrame) -> DataFrame:
     """Write the order facts table and the orphan lines (lines of unknown orders)."""
-    orders = staged_clean_orders(warehouse, orders_raw)
-    staged = {
-        "order_facts": warehouse.stage("order_facts", order_facts(orders, lines, products)),
-        "orphan_lines": warehouse.stage("orphan_lines",
-                                        lines.join(orders.select("order_id"), "order_id", "left_anti")),
-    }
-    warehouse.publish(staged)
-    return warehouse.spark.read.parquet(staged["order_facts"])
+    orders = stored(clean_orders(orders_raw), "clean_orders")
+    warehouse.write("orphan_lines", lines.join(orders.select("order_id"), "order_id", "left_anti"))
+    return warehouse.write("order_facts", order_facts(orders, lines, products))
 
 
 def with_product_names(recs: DataFrame, products: DataFrame) -> DataFrame:
@@ -108,7 +97,5 @@ def chart_series(orders: DataFrame, lines: DataFrame, top_pairs: int = 20) -> Da
 
 def export_chart_series(warehouse: Warehouse, orders_raw: DataFrame, lines: DataFrame) -> DataFrame:
     """Write the chart series, one folder per chart, and return them."""
-    orders = staged_clean_orders(warehouse, orders_raw)
-    path = warehouse.stage("chart_series", chart_series(orders, lines), partition_by=["chart"])
-    warehouse.publish({"chart_series": path})
-    return warehouse.spark.read.parquet(path).select("chart", "x", "x2", "y")
+    orders = stored(clean_orders(orders_raw), "clean_orders")
+    return warehouse.write("chart_series", chart_series(orders, lines), ["chart"])

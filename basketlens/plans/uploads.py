@@ -1,10 +1,9 @@
 """Applying uploads to the orders and lines tables, each file exactly once.
 
-Inserted rows are written as delta versions; one ledger row per run names the
-files that it applied, its deltas and its counts.  A file in the ledger is
-never applied again, so a restart after a stop adds nothing twice, and a run
-interrupted before its ledger row is simply repeated (its earlier, unpublished
-deltas are ignored).  Lines whose order hasn't arrived yet wait for it.
+Each run writes its rows as a part of its own in every table.  The part of
+``upload_runs``, which names the files that it applied, comes last: only runs that
+have it count.  A run that was stopped before is simply repeated and replaces its
+parts.  Lines whose order hasn't arrived yet wait for it.
 """
 
 from __future__ import annotations
@@ -17,24 +16,16 @@ from pyspark.sql import types as T
 
 from basketlens.functions.joins import rows_not_in
 from basketlens.operators.conform import clean_orders
+from basketlens.session import stored
 from basketlens.sources import uploads as U
-from basketlens.sources.schemas import ORDERS_FEED
+from basketlens.sources.schemas import ORDER_LINES, ORDERS_FEED, UPLOAD_LINES
 from basketlens.sources.warehouse import Warehouse
 
 FEED_COLUMNS = [f.name for f in ORDERS_FEED.fields]
+LINE_COLUMNS = [f.name for f in ORDER_LINES.fields]
+_SCHEMA = {f.name: f for f in [*ORDERS_FEED.fields, *ORDER_LINES.fields, *UPLOAD_LINES.fields, T.StructField("reason", T.StringType())]}
 
-_LEDGER_SCHEMA = T.StructType([
-    T.StructField("run", T.LongType()),
-    T.StructField("files", T.ArrayType(T.StringType())),
-    T.StructField("orders_records", T.LongType()),
-    T.StructField("orders_inserted", T.LongType()),
-    T.StructField("lines_inserted", T.LongType()),
-    T.StructField("orders_path", T.StringType()),
-    T.StructField("lines_path", T.StringType()),
-    T.StructField("keys_path", T.StringType()),
-    T.StructField("waiting_path", T.StringType()),
-    T.StructField("quarantine_path", T.StringType()),
-])
+_RUNS = "files array<string>, orders_records bigint, orders_inserted bigint, lines_inserted bigint, run int"
 
 
 class Merged(NamedTuple):
@@ -74,51 +65,42 @@ class UploadApplier:
     def __init__(self, warehouse: Warehouse, base_orders_raw: DataFrame, base_lines: DataFrame):
         self.warehouse = warehouse
         self.spark: SparkSession = warehouse.spark
-        self.base_orders = self._clean_base(base_orders_raw)
+        self.base_orders = warehouse.read("base_orders")
+        if self.base_orders is None:
+            # Written once and reused by later runs.
+            self.base_orders = warehouse.write("base_orders", clean_orders(base_orders_raw).select(*FEED_COLUMNS))
         self.base_lines = base_lines
 
-    def _clean_base(self, base_orders_raw: DataFrame) -> DataFrame:
-        """The deduplicated base orders, written once per warehouse and reused on restart."""
-        path = self.warehouse.current().get("base_orders")
-        if path is None:
-            path = self.warehouse.stage("base_orders", clean_orders(base_orders_raw).select(*FEED_COLUMNS))
-            self.warehouse.publish({"base_orders": path})
-        return self.spark.read.parquet(path)
-
-    @property
-    def _ledger_path(self) -> str:
-        return f"{self.warehouse.root}/upload_ledger"
-
-    def ledger(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(_LEDGER_SCHEMA).parquet(self._ledger_path)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return self.spark.createDataFrame([], _LEDGER_SCHEMA)
-            raise
-
-    def _read(self, column: str) -> DataFrame | None:
-        """The rows of one kind that all runs so far have written."""
-        paths = [row[column] for row in self.ledger().select(column).collect()]
-        return self.spark.read.parquet(*paths) if paths else None
+    def runs(self) -> DataFrame:
+        """One row per finished run: its files and counts."""
+        found = self.warehouse.read("upload_runs")
+        return self.spark.createDataFrame([], _RUNS) if found is None else found
+
+    def _last_run(self) -> int:
+        return self.runs().agg(F.max("run")).first()[0] or 0
+
+    def _rows(self, table: str, columns: list[str]) -> DataFrame:
+        """What the finished runs have written to a table."""
+        found, last = self.warehouse.read(table), self._last_run()
+        if found is None:
+            return self.spark.createDataFrame([], T.StructType([_SCHEMA[c] for c in columns]))
+        return found.where(F.col("run") <= last).select(*columns)
 
     def orders(self) -> DataFrame:
         """Orders after every applied file."""
-        inserted = self.inserted_orders()
-        return self.base_orders if inserted is None else self.base_orders.unionByName(inserted)
+        return self.base_orders.unionByName(self.inserted_orders())
 
-    def inserted_orders(self) -> DataFrame | None:
+    def inserted_orders(self) -> DataFrame:
         """Orders inserted by the applied files (none of them is a base order)."""
-        return self._read("orders_path")
+        return self._rows("inserted_orders", FEED_COLUMNS)
 
     def lines(self) -> DataFrame:
         """Lines after every applied file."""
-        inserted = self._read("lines_path")
-        return self.base_lines if inserted is None else self.base_lines.unionByName(inserted)
+        return self.base_lines.unionByName(self._rows("inserted_lines", LINE_COLUMNS))
 
-    def quarantine(self) -> DataFrame | None:
+    def quarantine(self) -> DataFrame:
         """Orders records that were rejected for a malformed field or a missing key."""
-        return self._read("quarantine_path")
+        return self._rows("orders_quarantine", ["file_name", "line_no", "line", "reason"])
 
     def apply(self, uploads: DataFrame) -> list[str]:
         """Apply every file of ``uploads`` that hasn't been applied yet, all in one pass.
@@ -127,61 +109,50 @@ class UploadApplier:
         record of an earlier file.  Lines are inserted once their order has been
         inserted, by this run or an earlier one; those of unknown orders wait.
         """
-        done = self.ledger().select(F.explode("files").alias("file_name"))
+        done = self.runs().select(F.explode("files").alias("file_name"))
         uploads = uploads.join(done, "file_name", "left_anti")
         files = sorted(r["file_name"] for r in uploads.select("file_name").distinct().collect())
         if not files:
             return []
+        last = self._last_run()
 
-        def write(name: str, df: DataFrame) -> tuple[str, DataFrame]:
-            path = self.warehouse.stage(name, df)
-            return path, self.spark.read.schema(df.schema).parquet(path)
+        def write(table: str, df: DataFrame) -> DataFrame:
+            return self.warehouse.write(f"{table}/run={last + 1}", df)
 
-        # Parsed once and written, so what follows reads the parsed rows instead of parsing the text again.
-        _, records = write("upload_records", U.parse_order_records(uploads))
+        # Parsed once and stored, so what follows reads the parsed rows instead of parsing the text again.
+        records = stored(U.parse_order_records(uploads), "upload_records")
         has_keys = F.col("user_id").isNotNull() & F.col("order_number").isNotNull()
-        quarantine_path, _ = write("orders_quarantine", records.where(F.col("order_id").isNull() | ~has_keys).select(
+        write("orders_quarantine", records.where(F.col("order_id").isNull() | ~has_keys).select(
             "file_name", "line_no", "line", F.when(F.col("order_id").isNull(), "no valid order_id")
             .otherwise("no user_id or order_number").alias("reason")))
-        keys_path, keys = write(
-            "upload_keys", records.where(F.col("order_id").isNotNull()).select("order_id").distinct())
-        known, earlier = self.orders().select("order_id"), self._read("keys_path")
-        if earlier is not None:
-            known = known.unionByName(earlier)
+        known = self.orders().select("order_id").unionByName(self._rows("upload_keys", ["order_id"]))
+        keys = write("upload_keys", records.where(F.col("order_id").isNotNull()).select("order_id").distinct())
+        before = self.inserted_orders().select("order_id")
         valid = U.first_record_per_order(records.drop("line")).where(has_keys)
-        orders_path, inserted = write("orders_delta", rows_not_in(valid, known, ["order_id"]).select(
+        inserted = write("inserted_orders", rows_not_in(valid, known, ["order_id"]).select(
             "order_id", "user_id", "eval_set", "order_number", "order_dow", "order_hour_of_day",
             "days_since_prior_order", F.lit(None).cast("timestamp_ntz").alias("loaded_at")))
 
-        lines = U.parse_order_lines(uploads).drop("file_name", "line_no")
-        last = self.ledger().orderBy(F.col("run").desc()).select("run", "waiting_path").first()
-        if last is not None:
-            lines = lines.unionByName(self.spark.read.schema(lines.schema).parquet(last["waiting_path"]))
-        _, lines = write("upload_lines", lines)
-        before = self.inserted_orders()
-        ours = inserted.select("order_id") if before is None else inserted.select("order_id").unionByName(
-            before.select("order_id"))
-        lines_path, added = write("lines_delta", lines.join(ours, "order_id", "left_semi"))
+        lines = U.parse_order_lines(uploads).select(*LINE_COLUMNS)
+        waiting = self.warehouse.read(f"waiting_lines/run={last}")
+        lines = stored(lines if waiting is None else lines.unionByName(waiting), "upload_lines")
+        ours = inserted.select("order_id").unionByName(before)
+        added = write("inserted_lines", lines.join(ours, "order_id", "left_semi").select(*LINE_COLUMNS))
         # An order that is known but wasn't inserted here never will be.
-        waiting_path, _ = write("waiting_lines", rows_not_in(lines, known.unionByName(keys), ["order_id"]))
-        row = (last["run"] + 1 if last else 1, files, records.count(), inserted.count(), added.count(), orders_path,
-               lines_path, keys_path, waiting_path, quarantine_path)
-        (self.spark.createDataFrame([row], _LEDGER_SCHEMA).coalesce(1)
-         .write.mode("append").parquet(self._ledger_path))
+        write("waiting_lines", rows_not_in(lines, known.unionByName(keys), ["order_id"]))
+        write("upload_runs", self.spark.createDataFrame(
+            [(files, records.count(), inserted.count(), added.count())], _RUNS.rsplit(",", 1)[0]))
         return files
 
     def report(self) -> DataFrame:
         """Rows before, inserted, rejected and after for both tables."""
-        totals = self.ledger().agg(
-            F.coalesce(F.sum("orders_records"), F.lit(0)).alias("records"),
-            F.coalesce(F.sum("orders_inserted"), F.lit(0)).alias("orders_in"),
-            F.coalesce(F.sum("lines_inserted"), F.lit(0)).alias("lines_in")).first()
-        orders_before = self.base_orders.count()
-        lines_before = self.base_lines.count()
+        totals = self.runs().agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in (
+            "orders_records", "orders_inserted", "lines_inserted")]).first()
+        orders_before, lines_before = self.base_orders.count(), self.base_lines.count()
+        orders_in, lines_in = totals["orders_inserted"], totals["lines_inserted"]
         rows = [
-            ("user_orders", orders_before, totals["orders_in"], totals["records"] - totals["orders_in"],
-             orders_before + totals["orders_in"]),
-            ("order_products_prior", lines_before, totals["lines_in"], 0, lines_before + totals["lines_in"]),
+            ("user_orders", orders_before, orders_in, totals["orders_records"] - orders_in, orders_before + orders_in),
+            ("order_products_prior", lines_before, lines_in, 0, lines_before + lines_in),
         ]
         return self.spark.createDataFrame(
             rows, "table_name string, rows_before bigint, rows_inserted bigint, rows_rejected bigint, "

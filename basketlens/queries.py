@@ -147,10 +147,10 @@ def user_orders_and_basket(spark: SparkSession, folder: str) -> DataFrame:
     return features.user_orders_and_basket(_orders(spark, folder), _lines(spark, folder))
 
 
-def user_feature_store(spark: SparkSession, folder: str) -> DataFrame:
+def user_feature_store(spark: SparkSession, folder: str, tables: str | None = None) -> DataFrame:
     """Write the feature table, replacing its previous version whole, and return it."""
     built = features.user_feature_store(_orders(spark, folder), _lines(spark, folder), _products(spark, folder))
-    return _warehouse(spark, "user_feature_store").write("user_feature_store", built)
+    return _warehouse(spark, "user_feature_store", tables).write("user_feature_store", built)
 
 
 def user_lifetime_products(spark: SparkSession, folder: str) -> DataFrame:
@@ -328,168 +328,163 @@ def approx_clv_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # Load, merge and incremental jobs ------------------------------------------
-# Jobs write their tables into a fresh run folder under the session's shared
-# folder and return what they published.
+# Jobs write their tables to the folder ``tables`` and return what they wrote.  A later
+# run with the same folder replaces, adds to or goes on with them.  Without one, each run
+# gets a fresh folder under the session's shared folder.
 
-def _warehouse(spark: SparkSession, job: str):
+def _warehouse(spark: SparkSession, job: str, tables: str | None):
     from basketlens.session import run_folder
     from basketlens.sources.warehouse import Warehouse
-    return Warehouse(spark, run_folder(spark, job))
+    return Warehouse(spark, tables or run_folder(spark, job))
 
 
 def _uploads(spark: SparkSession, folder: str) -> DataFrame:
     return Tables(spark, folder).upload_lines
 
 
-def load_orders_csv(spark: SparkSession, folder: str) -> DataFrame:
+def load_orders_csv(spark: SparkSession, folder: str, tables: str | None = None) -> DataFrame:
     from basketlens.plans import load
-    return load.load_orders_csv(_uploads(spark, folder), _warehouse(spark, "load_orders_csv")).orders
+    return load.load_orders_csv(_uploads(spark, folder), _warehouse(spark, "load_orders_csv", tables)).orders
 
 
-def load_order_lines_csv(spark: SparkSession, folder: str) -> DataFrame:
+def load_order_lines_csv(spark: SparkSession, folder: str, tables: str | None = None) -> DataFrame:
     from basketlens.plans import load
-    return load.load_order_lines_csv(_uploads(spark, folder), _warehouse(spark, "load_order_lines_csv"))
+    return load.load_order_lines_csv(_uploads(spark, folder), _warehouse(spark, "load_order_lines_csv", tables))
 
 
-def load_products_csv(spark: SparkSession, folder: str) -> DataFrame:
+def load_products_csv(spark: SparkSession, folder: str, tables: str | None = None) -> DataFrame:
     from basketlens.plans import load
-    return load.load_products_csv(_uploads(spark, folder), _warehouse(spark, "load_products_csv"))
+    return load.load_products_csv(_uploads(spark, folder), _warehouse(spark, "load_products_csv", tables))
 
 
-def load_aisles_csv(spark: SparkSession, folder: str) -> DataFrame:
+def load_aisles_csv(spark: SparkSession, folder: str, tables: str | None = None) -> DataFrame:
     from basketlens.plans import load
-    return load.load_aisles_csv(_uploads(spark, folder), _warehouse(spark, "load_aisles_csv"))
+    return load.load_aisles_csv(_uploads(spark, folder), _warehouse(spark, "load_aisles_csv", tables))
 
 
-def load_departments_csv(spark: SparkSession, folder: str) -> DataFrame:
+def load_departments_csv(spark: SparkSession, folder: str, tables: str | None = None) -> DataFrame:
     from basketlens.plans import load
-    return load.load_departments_csv(_uploads(spark, folder), _warehouse(spark, "load_departments_csv"))
+    return load.load_departments_csv(_uploads(spark, folder), _warehouse(spark, "load_departments_csv", tables))
 
 
-def load_all_tables(spark: SparkSession, folder: str) -> DataFrame:
+def load_all_tables(spark: SparkSession, folder: str, tables: str | None = None) -> DataFrame:
     from basketlens.plans import load
-    return load.load_all_tables(_uploads(spark, folder), _warehouse(spark, "load_all_tables"))
+    return load.load_all_tables(_uploads(spark, folder), _warehouse(spark, "load_all_tables", tables))
 
 
-def conform_orders(spark: SparkSession, folder: str) -> DataFrame:
+def conform_orders(spark: SparkSession, folder: str, tables: str | None = None) -> DataFrame:
     """Feed rows with both keys in the declared schema; rejected keys are written aside."""
     result = conform.conform_orders(Tables(spark, folder).user_orders)
-    _warehouse(spark, "conform_orders").write("orders_rejected", result.rejected)
+    _warehouse(spark, "conform_orders", tables).write("orders_rejected", result.rejected)
     return result.rows
 
 
-def merge_order_upload(spark: SparkSession, folder: str) -> DataFrame:
+def merge_order_upload(spark: SparkSession, folder: str, tables: str | None = None) -> DataFrame:
     from basketlens.plans import uploads
-    wh = _warehouse(spark, "merge_order_upload")
+    wh = _warehouse(spark, "merge_order_upload", tables)
     merged = uploads.merge_order_upload(Tables(spark, folder).user_orders, _uploads(spark, folder))
-    staged = {"user_orders": wh.stage("user_orders", merged.orders),
-              "orders_quarantine": wh.stage("orders_quarantine", merged.quarantine)}
-    wh.publish(staged)
-    return spark.read.parquet(staged["user_orders"])
+    wh.write("orders_quarantine", merged.quarantine)
+    return wh.write("user_orders", merged.orders)
 
 
-def apply_upload_batch(spark: SparkSession, folder: str) -> DataFrame:
+def apply_upload_batch(spark: SparkSession, folder: str, tables: str | None = None) -> DataFrame:
     from basketlens.plans import uploads
     t = Tables(spark, folder)
-    return uploads.apply_upload_batch(_warehouse(spark, "apply_upload_batch"), t.user_orders,
+    return uploads.apply_upload_batch(_warehouse(spark, "apply_upload_batch", tables), t.user_orders,
                                       t.order_products_prior, t.upload_lines)
 
 
-def refresh_features_incremental(spark: SparkSession, folder: str) -> DataFrame:
+def refresh_features_incremental(spark: SparkSession, folder: str, tables: str | None = None) -> DataFrame:
     from basketlens.plans import features as feature_jobs
     t = Tables(spark, folder)
     return feature_jobs.refresh_features_incremental(
-        _warehouse(spark, "refresh_features_incremental"), t.user_orders, t.order_products_prior,
+        _warehouse(spark, "refresh_features_incremental", tables), t.user_orders, t.order_products_prior,
         t.products, t.upload_lines)
 
 
-def build_user_features(spark: SparkSession, folder: str) -> DataFrame:
+def build_user_features(spark: SparkSession, folder: str, tables: str | None = None) -> DataFrame:
     from basketlens.plans import features as feature_jobs
     t = Tables(spark, folder)
-    return feature_jobs.build_user_features(_warehouse(spark, "build_user_features"), t.user_orders,
+    return feature_jobs.build_user_features(_warehouse(spark, "build_user_features", tables), t.user_orders,
                                             t.order_products_prior, t.products)
 
 
-def build_retention_report(spark: SparkSession, folder: str) -> DataFrame:
+def build_retention_report(spark: SparkSession, folder: str, tables: str | None = None) -> DataFrame:
     from basketlens.plans import reports
-    return reports.build_retention_report(_warehouse(spark, "build_retention_report"),
+    return reports.build_retention_report(_warehouse(spark, "build_retention_report", tables),
                                           Tables(spark, folder).user_orders)
 
 
-def build_order_facts(spark: SparkSession, folder: str) -> DataFrame:
+def build_order_facts(spark: SparkSession, folder: str, tables: str | None = None) -> DataFrame:
     from basketlens.plans import reports
     t = Tables(spark, folder)
-    return reports.build_order_facts(_warehouse(spark, "build_order_facts"), t.user_orders,
+    return reports.build_order_facts(_warehouse(spark, "build_order_facts", tables), t.user_orders,
                                      t.order_products_prior, t.products)
 
 
-def build_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+def build_recommendations(spark: SparkSession, folder: str, tables: str | None = None) -> DataFrame:
     from basketlens.plans import reports
     t = Tables(spark, folder)
-    return reports.build_recommendations(_warehouse(spark, "build_recommendations"),
+    return reports.build_recommendations(_warehouse(spark, "build_recommendations", tables),
                                          t.order_products_prior, t.products)
 
 
-def export_chart_series(spark: SparkSession, folder: str) -> DataFrame:
+def export_chart_series(spark: SparkSession, folder: str, tables: str | None = None) -> DataFrame:
     from basketlens.plans import reports
     t = Tables(spark, folder)
-    return reports.export_chart_series(_warehouse(spark, "export_chart_series"), t.user_orders,
+    return reports.export_chart_series(_warehouse(spark, "export_chart_series", tables), t.user_orders,
                                        t.order_products_prior)
 
 
 # Models ---------------------------------------------------------------------
 
-def churn_prediction(spark: SparkSession, folder: str) -> DataFrame:
+def churn_prediction(spark: SparkSession, folder: str, tables: str | None = None) -> DataFrame:
     from basketlens.plans import models
     t = Tables(spark, folder)
-    return models.churn_prediction(_warehouse(spark, "churn_prediction"), t.user_orders,
+    return models.churn_prediction(_warehouse(spark, "churn_prediction", tables), t.user_orders,
                                    t.order_products_prior, t.products)
 
 
-def customer_segmentation_model(spark: SparkSession, folder: str) -> DataFrame:
+def customer_segmentation_model(spark: SparkSession, folder: str, tables: str | None = None) -> DataFrame:
     from basketlens.plans import models
     t = Tables(spark, folder)
-    return models.customer_segmentation_model(_warehouse(spark, "customer_segmentation_model"),
+    return models.customer_segmentation_model(_warehouse(spark, "customer_segmentation_model", tables),
                                               t.user_orders, t.order_products_prior, t.products)
 
 
-def user_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+def user_recommendations(spark: SparkSession, folder: str, tables: str | None = None) -> DataFrame:
     """Ten new products for every user, from what users with similar purchases bought."""
     from basketlens.plans import recommender
     t = Tables(spark, folder)
-    return recommender.user_recommendations(_warehouse(spark, "user_recommendations"), t.user_orders, t.order_products_prior)
+    return recommender.user_recommendations(_warehouse(spark, "user_recommendations", tables), t.user_orders, t.order_products_prior)
 
 
 # Streaming tiles and ingest ---------------------------------------------------
-# The stream reads the stored table's files; the tile state lives in a fresh run folder.
+# The stream reads the stored table's files; its state lives with the tile's tables.
 
-def stream_orders_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+def stream_orders_by_hour(spark: SparkSession, folder: str, tables: str | None = None) -> DataFrame:
     from basketlens.streaming import tiles
-    wh = _warehouse(spark, "stream_orders_by_hour")
-    return tiles.run_feed_tiles(spark, f"{folder}/user_orders.parquet", wh.root).orders_by_hour()
+    return tiles.orders_by_hour(spark, f"{folder}/user_orders.parquet", _warehouse(spark, "stream_orders_by_hour", tables).root)
 
 
-def stream_retention_counts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_retention_counts(spark: SparkSession, folder: str, tables: str | None = None) -> DataFrame:
     from basketlens.streaming import tiles
-    wh = _warehouse(spark, "stream_retention_counts")
-    return tiles.run_feed_tiles(spark, f"{folder}/user_orders.parquet", wh.root).retention_counts()
+    return tiles.retention_counts(spark, f"{folder}/user_orders.parquet", _warehouse(spark, "stream_retention_counts", tables).root)
 
 
-def stream_basket_sizes(spark: SparkSession, folder: str) -> DataFrame:
+def stream_basket_sizes(spark: SparkSession, folder: str, tables: str | None = None) -> DataFrame:
     from basketlens.streaming import tiles
-    wh = _warehouse(spark, "stream_basket_sizes")
-    return tiles.run_line_tiles(spark, f"{folder}/order_products_prior.parquet", wh.root).basket_sizes()
+    return tiles.basket_sizes(spark, f"{folder}/order_products_prior.parquet", _warehouse(spark, "stream_basket_sizes", tables).root)
 
 
-def stream_top_products(spark: SparkSession, folder: str) -> DataFrame:
+def stream_top_products(spark: SparkSession, folder: str, tables: str | None = None) -> DataFrame:
     from basketlens.streaming import tiles
-    wh = _warehouse(spark, "stream_top_products")
-    line_tiles = tiles.run_line_tiles(spark, f"{folder}/order_products_prior.parquet", wh.root)
-    return line_tiles.top_products(_products(spark, folder))
+    return tiles.top_products(spark, f"{folder}/order_products_prior.parquet", _products(spark, folder),
+                              _warehouse(spark, "stream_top_products", tables).root)
 
 
-def stream_upload_ingest(spark: SparkSession, folder: str) -> DataFrame:
+def stream_upload_ingest(spark: SparkSession, folder: str, tables: str | None = None) -> DataFrame:
     from basketlens.streaming import ingest
     t = Tables(spark, folder)
     return ingest.stream_upload_ingest(spark, f"{folder}/upload_lines.parquet",
-                                       _warehouse(spark, "stream_upload_ingest"), t.user_orders, t.order_products_prior)
+                                       _warehouse(spark, "stream_upload_ingest", tables), t.user_orders, t.order_products_prior)

@@ -1,98 +1,48 @@
-"""Published tables: write a whole new version, then flip a pointer.
+"""The tables that jobs write: Parquet folders under one root folder.
 
-A table is a folder of immutable versions plus a small manifest of
-published pointers.  Writers stage a complete version first and publish it
-by appending one manifest file, so readers see either the old or the new
-table, never a half-written one; a job that stops before publishing leaves
-only an unreferenced folder, and rerunning it publishes a fresh version.
-Several tables can be published in one manifest file, so they change
-together.
+A table may have parts, which are subfolders named ``column=value``.  A job that writes
+a part again replaces it, so a repeated run adds nothing twice.
 """
 
 from __future__ import annotations
 
-import time
-import uuid
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-_MANIFEST_SCHEMA = T.StructType([
-    T.StructField("table_name", T.StringType()),
-    T.StructField("path", T.StringType()),
-    T.StructField("published_ns", T.LongType()),
-])
 
 
 class Warehouse:
-    """Versioned tables under one root folder."""
+    """Parquet tables by name under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    @property
-    def _manifest(self) -> str:
-        return f"{self.root}/_manifest"
-
-    def stage(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
-        """Write ``df`` as a new, unpublished version of ``name``; return its path."""
-        path = f"{self.root}/{name}/v-{time.time_ns()}-{uuid.uuid4().hex[:8]}"
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        return path
+    def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+        """Replace the table, or one part of it (``table/column=value``), and return what was written.
 
-    def publish(self, versions: dict[str, str]) -> None:
-        """Make the staged versions current, all in one manifest file."""
-        now = time.time_ns()
-        rows = [(name, path, now) for name, path in versions.items()]
-        (self.spark.createDataFrame(rows, _MANIFEST_SCHEMA).coalesce(1)
-         .write.mode("append").parquet(self._manifest))
+        The old rows go before the new ones are computed; where that can fail, as in
+        strict parsing, store the new rows first.
+        """
+        path = f"{self.root}/{name}"
+        df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path, partitionBy=partition_by or [])
+        return self.spark.read.schema(df.schema).parquet(path)
 
-    def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
-        """Replace ``name`` as a whole with ``df`` and return the published table."""
-        path = self.stage(name, df, partition_by)
-        self.publish({name: path})
-        return self.spark.read.parquet(path)
+    def replace_parts(self, name: str, df: DataFrame, column: str) -> None:
+        """Replace those parts of a table that ``df`` has rows of; the others stay."""
+        # One task per part, so that each holds one file.
+        (df.repartition(column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .parquet(f"{self.root}/{name}", partitionBy=[column]))
 
     def append(self, name: str, df: DataFrame) -> DataFrame:
-        """Add the rows of ``df`` to ``name`` and return the whole table."""
-        path = self.stage(name, df)
-        self.publish({f"{name}/{path.rsplit('/', 1)[1]}": path})
-        return self.read_buckets(name)
+        """Add rows to the table and return it whole."""
+        df.write.mode("append").parquet(f"{self.root}/{name}")
+        return self.spark.read.schema(df.schema).parquet(f"{self.root}/{name}")
 
-    def current(self) -> dict[str, str]:
-        """Published path of every table (the latest pointer wins)."""
+    def read(self, name: str) -> DataFrame | None:
+        """The table, or None if it was never written or has no parts yet."""
         try:
-            manifest = self.spark.read.schema(_MANIFEST_SCHEMA).parquet(self._manifest)
-        except Exception as exc:  # no manifest yet
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return {}
+            return self.spark.read.parquet(f"{self.root}/{name}")
+        except AnalysisException as exc:
+            if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                return None
             raise
-        latest = manifest.groupBy("table_name").agg(
-            F.max(F.struct("published_ns", "path")).alias("p"))
-        return {r["table_name"]: r["p"]["path"] for r in latest.collect()}
-
-    def read(self, name: str) -> DataFrame | None:
-        path = self.current().get(name)
-        return self.spark.read.parquet(path) if path else None
-
-    # Tables in parts have one published pointer per part: appended rows are
-    # parts, and an update of a bucketed table rewrites only the buckets it touches.
-
-    def stage_buckets(self, name: str, df: DataFrame, bucket_col: str = "bucket") -> dict[str, str]:
-        """Stage ``df`` partitioned by ``bucket_col``; return pointer names to bucket paths."""
-        # One task per bucket, so each bucket folder holds one file.
-        path = self.stage(name, df.repartition(F.col(bucket_col)), partition_by=[bucket_col])
-        # With the schema given, an empty frame (no bucket folders) lists no buckets.
-        written = self.spark.read.schema(df.schema).parquet(path)
-        buckets = [r[0] for r in written.select(bucket_col).distinct().collect()]
-        return {f"{name}/{bucket_col}={b}": f"{path}/{bucket_col}={b}" for b in buckets}
-
-    def read_buckets(self, name: str) -> DataFrame | None:
-        """Union of the current parts of ``name`` (a bucket column is dropped)."""
-        paths = [p for n, p in self.current().items() if n.startswith(f"{name}/")]
-        return self.spark.read.parquet(*paths) if paths else None

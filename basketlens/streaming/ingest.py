@@ -1,7 +1,7 @@
 """Continuous ingest of uploaded CSV files into the orders and lines tables.
 
 Upload text lines arrive as a file stream.  The files of each micro-batch are
-applied by the same :class:`UploadApplier` as in the batch job; its ledger
+applied by the same :class:`UploadApplier` as in the batch job, which
 records every applied file, so a replayed micro-batch or a restart applies
 nothing twice.  Catalogue files are not applied here.
 """

@@ -1,46 +1,25 @@
 """Live dashboard tiles over the orders feed and the order lines.
 
-Each tile is a Structured Streaming query whose ``foreachBatch`` sink turns
-a micro-batch into small additive deltas recorded in an :class:`EpochLog`;
-the tile's current value is the sum of the committed deltas.  The stream's
-checkpoint tracks which source files were read, the log makes each epoch
-count once, so a restart resumes without losing or double-counting rows.
-
-The orders feed re-sends orders, so feed tiles keep the first arrival per
-order_id: the batch is reduced to its earliest row per order, and orders
-already seen in earlier epochs are dropped with an anti-join against the
-committed first arrivals (see :func:`~basketlens.functions.joins.rows_not_in`).
-Across micro-batches the first arrival is the first one read, which is the
-earliest ``loaded_at`` as long as files arrive in that order.
+Each tile rests on a grouping that Structured Streaming keeps as keyed state: the
+first arrival of each order, the size of each basket, the lines of each product.
+After every micro-batch, the groups that it touched are written as one part of a
+Parquet table, named after the batch, so a batch that is repeated after a stop
+replaces its part.  The tile is a query over that table; of each group the latest
+value counts.  The stream's checkpoint holds the state and the files already read.
 """
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from basketlens.functions.joins import rows_not_in
+from basketlens.operators import lifetable, sequences
 from basketlens.operators.conform import dedupe_orders
 from basketlens.sources.schemas import ORDER_LINES, ORDERS_FEED
-from basketlens.streaming.log import EpochLog
-
-_FIRST = T.StructType([
-    T.StructField("order_id", T.LongType()),
-    T.StructField("user_id", T.LongType()),
-    T.StructField("order_number", T.IntegerType()),
-    T.StructField("order_hour_of_day", T.IntegerType()),
-])
-_HOUR_COUNTS = T.StructType([T.StructField("order_hour_of_day", T.IntegerType()),
-                             T.StructField("orders", T.LongType())])
-_PAIRS = T.StructType([T.StructField("order_number", T.IntegerType()),
-                       T.StructField("user_id", T.LongType())])
-_BASKETS = T.StructType([T.StructField("order_id", T.LongType()),
-                         T.StructField("basket_size", T.LongType())])
-_PRODUCT_COUNTS = T.StructType([T.StructField("product_id", T.LongType()),
-                                T.StructField("lines", T.LongType())])
+from basketlens.sources.warehouse import Warehouse
 
 
 def read_stream(spark: SparkSession, table: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
@@ -57,95 +36,56 @@ def read_stream(spark: SparkSession, table: str, schema: T.StructType, files_per
     return reader.parquet(f"{table[:-1]}[{table[-1]}]")
 
 
-def run_until_caught_up(stream: DataFrame, handler, checkpoint: str) -> None:
-    """Process every available file in micro-batches, then stop."""
+def run_until_caught_up(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    """Process every available file in micro-batches, then stop.
+
+    Of a grouped stream, the handler gets the groups that the batch touched.
+    """
     query = (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
+             .outputMode("update").trigger(availableNow=True).start())
     query.awaitTermination()
 
 
-class FeedTiles:
-    """Orders-feed tiles sharing one first-arrival state."""
-
-    def __init__(self, spark: SparkSession, state_root: str):
-        self.spark = spark
-        self.log = EpochLog(spark, state_root)
-
-    def first_arrivals(self) -> DataFrame:
-        return self.log.read("first_arrivals", _FIRST)
-
-    def handle(self, batch: DataFrame, epoch: int) -> None:
-        if self.log.committed(epoch):
-            return
-        first = (dedupe_orders(batch.select(*[f.name for f in ORDERS_FEED.fields]))
-                 .select(*[f.name for f in _FIRST.fields]))
-        first = self.spark.read.parquet(_persist(self.log, epoch, first))
-        new = rows_not_in(first, self.first_arrivals(), ["order_id"])
-        new = self.spark.read.parquet(_persist(self.log, epoch, new))
-        valid = new.where(F.col("user_id").isNotNull() & F.col("order_number").isNotNull())
-        hours = valid.groupBy("order_hour_of_day").agg(F.count(F.lit(1)).alias("orders"))
-        pairs = rows_not_in(valid.select("order_number", "user_id").distinct(),
-                        self.log.read("user_levels", _PAIRS), ["order_number", "user_id"])
-        self.log.commit(epoch, {"first_arrivals": new, "hour_counts": hours, "user_levels": pairs})
-
-    def orders_by_hour(self) -> DataFrame:
-        return (self.log.read("hour_counts", _HOUR_COUNTS).groupBy("order_hour_of_day")
-                .agg(F.sum("orders").cast("long").alias("orders")).orderBy("order_hour_of_day"))
-
-    def retention_counts(self) -> DataFrame:
-        return (self.log.read("user_levels", _PAIRS).groupBy("order_number")
-                .agg(F.count(F.lit(1)).alias("user_with_this_order")).orderBy("order_number"))
-
-
-def _persist(log: EpochLog, epoch: int, df: DataFrame) -> str:
-    """Stage a batch-local intermediate so later steps of the batch reuse it."""
-    path = f"{log.root}/_staging/e-{int(epoch)}-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(path)
-    return path
-
-
-def run_feed_tiles(spark: SparkSession, table: str, state_root: str,
-                   files_per_batch: int | None = None) -> FeedTiles:
-    """Bring the orders-feed tiles up to date with every file of the feed."""
-    tiles = FeedTiles(spark, state_root)
-    stream = read_stream(spark, table, ORDERS_FEED, files_per_batch)
-    run_until_caught_up(stream, tiles.handle, f"{state_root}/_checkpoint")
-    return tiles
-
-
-class LineTiles:
-    """Order-line tiles: basket size per order and line counts per product."""
-
-    def __init__(self, spark: SparkSession, state_root: str):
-        self.spark = spark
-        self.log = EpochLog(spark, state_root)
-
-    def handle(self, batch: DataFrame, epoch: int) -> None:
-        if self.log.committed(epoch):
-            return
-        baskets = batch.groupBy("order_id").agg(F.count("product_id").alias("basket_size"))
-        products = (batch.where(F.col("product_id").isNotNull()).groupBy("product_id")
-                    .agg(F.count(F.lit(1)).alias("lines")))
-        self.log.commit(epoch, {"basket_sizes": baskets, "product_counts": products})
-
-    def basket_sizes(self) -> DataFrame:
-        return (self.log.read("basket_sizes", _BASKETS).groupBy("order_id")
-                .agg(F.sum("basket_size").cast("long").alias("basket_size")))
-
-    def top_products(self, products: DataFrame, k: int = 20) -> DataFrame:
-        counts = (self.log.read("product_counts", _PRODUCT_COUNTS).groupBy("product_id")
-                  .agg(F.sum("lines").cast("long").alias("lines")))
-        top = counts.orderBy(F.col("lines").desc(), "product_id").limit(k)
-        names = products.select("product_id", "product_name")
-        return (top.join(names, "product_id", "left")
-                .select(F.row_number().over(Window.orderBy(F.col("lines").desc(), "product_id"))
-                        .cast("int").alias("rank"), "product_id", "product_name", "lines"))
-
-
-def run_line_tiles(spark: SparkSession, table: str, state_root: str,
-                   files_per_batch: int | None = None) -> LineTiles:
-    """Bring the order-line tiles up to date with every file of the lines table."""
-    tiles = LineTiles(spark, state_root)
-    stream = read_stream(spark, table, ORDER_LINES, files_per_batch)
-    run_until_caught_up(stream, tiles.handle, f"{state_root}/_checkpoint")
-    return tiles
+def keep_groups(grouped: DataFrame, key: str, name: str, state_root: str) -> DataFrame:
+    """Bring a grouped stream up to date and return the latest row of each group."""
+    tables = Warehouse(grouped.sparkSession, state_root)
+
+    def write(batch: DataFrame, epoch: int) -> None:
+        tables.write(f"{name}/epoch={epoch}", batch)
+
+    run_until_caught_up(grouped, write, f"{state_root}/_checkpoint_{name}")
+    values = F.struct(*[c for c in grouped.columns if c != key])
+    return tables.read(name).groupBy(key).agg(F.max_by(values, "epoch").alias("latest")).select(key, "latest.*")
+
+
+def first_arrivals(spark: SparkSession, table: str, state_root: str, files_per_batch: int | None = None) -> DataFrame:
+    """The first arrival of each order in the feed, as far as it has come; orders without a user or number are left out."""
+    first = dedupe_orders(read_stream(spark, table, ORDERS_FEED, files_per_batch))
+    return keep_groups(first, "order_id", "first_arrivals", state_root).where("user_id is not null and order_number is not null")
+
+
+def orders_by_hour(spark: SparkSession, table: str, state_root: str, files_per_batch: int | None = None) -> DataFrame:
+    """Orders per hour of day."""
+    return sequences.orders_by_hour(first_arrivals(spark, table, state_root, files_per_batch))
+
+
+def retention_counts(spark: SparkSession, table: str, state_root: str, files_per_batch: int | None = None) -> DataFrame:
+    """Users at each order number."""
+    return lifetable.users_by_order_number_report(first_arrivals(spark, table, state_root, files_per_batch))
+
+
+def basket_sizes(spark: SparkSession, table: str, state_root: str, files_per_batch: int | None = None) -> DataFrame:
+    """Product lines per order."""
+    lines = read_stream(spark, table, ORDER_LINES, files_per_batch)
+    return keep_groups(lines.groupBy("order_id").agg(F.count("product_id").alias("basket_size")), "order_id", "basket_sizes", state_root)
+
+
+def top_products(spark: SparkSession, table: str, products: DataFrame, state_root: str, files_per_batch: int | None = None,
+                 k: int = 20) -> DataFrame:
+    """The k products with the most lines, with their catalogue names."""
+    lines = read_stream(spark, table, ORDER_LINES, files_per_batch).where("product_id is not null")
+    counts = keep_groups(lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("lines")), "product_id", "product_counts", state_root)
+    top = counts.orderBy(F.col("lines").desc(), "product_id").limit(k)
+    return (top.join(products.select("product_id", "product_name"), "product_id", "left")
+            .select(F.row_number().over(Window.orderBy(F.col("lines").desc(), "product_id"))
+                    .cast("int").alias("rank"), "product_id", "product_name", "lines"))

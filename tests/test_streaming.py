@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import shutil
+from collections import Counter
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -43,15 +44,24 @@ def test_feed_tiles_survive_restart(spark, scratch_dir):
     state = os.path.join(scratch_dir, "state")
     for path in staged[:2]:
         _arrive(path, live)
-    tiles.run_feed_tiles(spark, live, state, files_per_batch=1)
+    for tile in (tiles.orders_by_hour, tiles.retention_counts):
+        tile(spark, live, os.path.join(state, tile.__name__), files_per_batch=1)
     for path in staged[2:]:
         _arrive(path, live)
-    t = tiles.run_feed_tiles(spark, live, state, files_per_batch=1)
-    t = tiles.run_feed_tiles(spark, live, state, files_per_batch=1)
-    expected_hours = sorted(map(tuple, Q.orders_by_hour(spark, folder).collect()), key=str)
-    assert sorted(map(tuple, t.orders_by_hour().collect()), key=str) == expected_hours
-    expected_levels = [tuple(r) for r in Q.users_by_order_number(spark, folder).collect()]
-    assert [tuple(r) for r in t.retention_counts().collect()] == expected_levels
+    for tile, query in ((tiles.orders_by_hour, Q.orders_by_hour), (tiles.retention_counts, Q.users_by_order_number)):
+        for _ in range(2):
+            got = tile(spark, live, os.path.join(state, tile.__name__), files_per_batch=1)
+            assert [tuple(r) for r in got.collect()] == [tuple(r) for r in query(spark, folder).collect()]
+
+
+def test_the_earliest_copy_counts_whenever_it_arrives(spark, scratch_dir):
+    """Made-up copies of one order: the one that was loaded first comes in a later file."""
+    for day, hour in ((2, 9), (1, 7), (3, 11)):
+        spark.sql(f"select 1L order_id, 5L user_id, 'prior' eval_set, 1 order_number, 0 order_dow, {hour} order_hour_of_day, "
+                  f"cast(null as double) days_since_prior_order, timestamp_ntz'2024-01-0{day}' loaded_at").coalesce(1).write.mode(
+                      "append").parquet(os.path.join(scratch_dir, "feed"))
+        got = tiles.orders_by_hour(spark, os.path.join(scratch_dir, "feed"), os.path.join(scratch_dir, "state")).collect()
+        assert [tuple(r) for r in got] == [(9 if day == 2 else 7, 1)]
 
 
 def test_line_tiles_survive_restart(spark, scratch_dir):
@@ -61,16 +71,16 @@ def test_line_tiles_survive_restart(spark, scratch_dir):
     live = os.path.join(scratch_dir, "live")
     state = os.path.join(scratch_dir, "state")
     _arrive(staged[0], live)
-    tiles.run_line_tiles(spark, live, state, files_per_batch=1)
+    products = Tables(spark, folder).products
+    tiles.basket_sizes(spark, live, state, files_per_batch=1)
+    tiles.top_products(spark, live, products, state, files_per_batch=1)
     for path in staged[1:]:
         _arrive(path, live)
-    t = tiles.run_line_tiles(spark, live, state, files_per_batch=1)
-    got = dict(map(tuple, t.basket_sizes().collect()))
+    got = dict(map(tuple, tiles.basket_sizes(spark, live, state, files_per_batch=1).collect()))
     assert got == dict(map(tuple, Q.order_basket_sizes(spark, folder).collect()))
-    products = Tables(spark, folder).products
-    top = [tuple(r) for r in t.top_products(products).collect()]
-    assert [r[0] for r in top] == list(range(1, 21))
-    assert [r[3] for r in top] == sorted((r[3] for r in top), reverse=True)
+    top = [(r["product_id"], r["lines"]) for r in tiles.top_products(spark, live, products, state, files_per_batch=1).collect()]
+    counts = Counter(r[0] for r in Tables(spark, folder).order_products_prior.select("product_id").collect() if r[0] is not None)
+    assert top == sorted(counts.items(), key=lambda pair: (-pair[1], pair[0]))[:20]
 
 
 def test_stream_upload_ingest_matches_batch_apply(spark):

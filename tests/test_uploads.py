@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
 
+from basketlens import queries as Q
 from basketlens.operators.conform import clean_orders
 from basketlens.operators.features import MASTER_COLUMNS, user_master_features
 from basketlens.plans import features as feature_jobs
@@ -17,6 +18,7 @@ from basketlens.sources import uploads as U
 from basketlens.sources.schemas import UPLOAD_LINES
 from basketlens.sources.warehouse import Warehouse
 from tests import fixtures as fx
+from tests.conftest import data_dir
 
 # Made-up upload files: quoting, CRLF endings, a bad number, extra and missing
 # fields, an empty record and a repeated record.
@@ -71,7 +73,7 @@ def test_malformed_line_fails_and_publishes_nothing(spark, scratch_dir, bad):
     wh = Warehouse(spark, scratch_dir)
     with pytest.raises((PySparkException, Py4JJavaError)):
         load.load_order_lines_csv(up, wh)
-    assert wh.current() == {}
+    assert wh.read("order_lines_upload") is None
 
 
 def test_repeated_catalogue_key_fails(spark, scratch_dir):
@@ -145,7 +147,7 @@ def test_loaded_lines_are_appended(spark, scratch_dir):
     for number in (1, 2):
         load.load_order_lines_csv(upload_frame(spark, {
             f"batch-000{number}/order_products__prior.csv": ["h", f"{number},101,1,0"]}), wh)
-    assert sorted(r["order_id"] for r in wh.read_buckets("order_lines_upload").collect()) == [1, 2]
+    assert sorted(r["order_id"] for r in wh.read("order_lines_upload").collect()) == [1, 2]
 
 
 def _close(a, b) -> bool:
@@ -175,7 +177,7 @@ def test_incremental_refresh_equals_full_rebuild(spark, scratch_dir):
     changed = rows(feature_jobs.refresh_features_incremental(wh, orders, lines, products, up))
     applier = upload_jobs.UploadApplier(wh, orders, lines)
     full = rows(user_master_features(applier.orders(), applier.lines(), products))
-    stored = rows(wh.read_buckets("user_master_features"))
+    stored = rows(wh.read("user_master_features"))
     # The merged table equals a rebuild over the orders and lines after the uploads.
     assert stored.keys() == full.keys()
     assert all(_same_row(stored[u], full[u]) for u in full)
@@ -215,3 +217,39 @@ def test_catalogue_load_replaces_the_table(spark, scratch_dir):
     for names in (["1,tea", "2,jam"], ["2,honey"]):
         loaded = load.load_aisles_csv(upload_frame(spark, {"aisles.csv": ["aisle_id,aisle", *names]}), warehouse)
     assert [tuple(r) for r in loaded.collect()] == [(2, "honey")]
+
+
+def test_a_failed_reload_keeps_the_table(spark, scratch_dir):
+    warehouse = Warehouse(spark, scratch_dir)
+    load.load_aisles_csv(upload_frame(spark, {"aisles.csv": ["aisle_id,aisle", "1,tea"]}), warehouse)
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        load.load_aisles_csv(upload_frame(spark, {"aisles.csv": ["aisle_id,aisle", "2,jam", "x,y"]}), warehouse)
+    assert [tuple(r) for r in warehouse.read("aisles").collect()] == [(1, "tea")]
+
+
+def test_a_stopped_run_is_repeated_whole(spark, scratch_dir):
+    """A run that wrote some parts but not its last one leaves nothing behind once it is repeated."""
+    orders, lines = _base(spark, os.path.join(scratch_dir, "t"))
+    wh = Warehouse(spark, os.path.join(scratch_dir, "wh"))
+    left = spark.createDataFrame([(999, 1, 1, 0)], lines.schema)
+    wh.write("inserted_lines/run=1", left)
+    applier = upload_jobs.UploadApplier(wh, orders, lines)
+    assert applier.lines().count() == lines.count()
+    applier.apply(upload_frame(spark, {"batch-0001/orders.csv": ORDERS_TEXT}))
+    assert applier.lines().count() == lines.count() and applier.orders().count() == 13
+
+
+def test_runs_in_one_folder_go_on_with_its_tables(spark, scratch_dir):
+    folder = data_dir("sf0.001")
+
+    def tables(name):
+        return os.path.join(scratch_dir, name)
+
+    first, second = (Q.user_feature_store(spark, folder, tables("features")).count() for _ in range(2))
+    assert first == second == Warehouse(spark, tables("features")).read("user_feature_store").count()
+    assert 2 * Q.load_order_lines_csv(spark, folder, tables("lines")).count() == Q.load_order_lines_csv(
+        spark, folder, tables("lines")).count()
+    once, again = (Q.apply_upload_batch(spark, folder, tables("uploads")).collect() for _ in range(2))
+    assert once == again
+    assert Q.refresh_features_incremental(spark, folder, tables("refresh")).count() > 0
+    assert Q.refresh_features_incremental(spark, folder, tables("refresh")).count() == 0
