@@ -57,6 +57,14 @@ def test_orders_file_is_tolerant(spark):
     assert parsed.quarantine.count() == 2
 
 
+def test_quoted_fields(spark):
+    """Made-up records whose text field holds commas, doubled quotes, a backslash or very much text."""
+    names = ["a,b", 'say "hi", then', "\\", " spaced ", '"', "x" * 200_000, "ends with quote\""]
+    lines = ["h", *('{},"{}",,'.format(i, name.replace('"', '""')) for i, name in enumerate(names))]
+    got = U.parse_products(upload_frame(spark, {"products.csv": lines})).orderBy("product_id").collect()
+    assert [r["product_name"] for r in got] == names
+
+
 def test_strict_files(spark):
     up = upload_frame(spark, {"b/order_products__prior.csv": LINES_TEXT, "b/products.csv": PRODUCTS_TEXT})
     lines = U.parse_order_lines(up).collect()
