@@ -95,7 +95,7 @@ def link_embeddings(table: DataFrame, key: str = "vec_id", embedding: str = "emb
     stages = Stages(table, "embedding_dedup")
     numbered = number_vectors(table, key, embedding, stages)
     vectors = numbered.where("usable").select("row", "vector")
-    links = stages.put(_links(vectors, threshold)) if not vectors.isEmpty() else table.sparkSession.createDataFrame([], _LINKS)
+    links = stages.put(_links(vectors, threshold)) if vectors.limit(2).count() > 1 else table.sparkSession.createDataFrame([], _LINKS)
     groups = connected_components(links.select(F.col("row").alias("a"), F.col("peer").alias("b")), stages)
     rows = (numbered.select("row", "id")
             .join(links.groupBy("row").agg(F.sum("links").alias("n_links")), "row", "left")

@@ -107,10 +107,11 @@ RULES = [
 ]
 
 # The GNU licences end in a sample header, which doesn't state a licence.
-_SAMPLE = r" gnu-sample-\S+(?: gnu-header-\S+)+"
+# Possessive repeats need no stack, however many sentences there are.
+_SAMPLE = r" gnu-sample-\S+(?: gnu-header-\S+)++"
 # SPDX tags hold an identifier or several with operators between them.
 _SPDX_ID = r"\(*[A-Za-z0-9][A-Za-z0-9.+-]*\)*"
-_SPDX_TAG = rf"SPDX-License-Identifier:[ \t]*({_SPDX_ID}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{_SPDX_ID})*)"
+_SPDX_TAG = rf"SPDX-License-Identifier:[ \t]*({_SPDX_ID}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{_SPDX_ID})*+)"
 
 
 def tagged_licenses(text: Column) -> Column:
@@ -153,11 +154,12 @@ def scan_licenses(docs: DataFrame, text: str = "text", sentences: Mapping[str, s
     found = F.filter(F.transform(split_sentences(docs[text], sentences), lambda s: F.element_at(known, normalised(s))),
                      F.isnotnull)
     scanned = docs.withColumn("license_sentences", F.coalesce(found, F.array().cast("array<string>")))
-    # The identifiers as words, so that a rule is a pattern over them.
-    words = F.regexp_replace(F.concat(F.lit(" "), F.array_join("license_sentences", " "), F.lit(" ")), _SAMPLE, "")
+    stating = F.split(F.regexp_replace(F.concat(F.lit(" "), F.array_join("license_sentences", " ")), _SAMPLE, ""), " ")
 
     def fits(needed: Sequence[str]) -> Column:
-        return words.rlike(" " + r"(?:\S+ )*".join(f"{name} " for name in needed))
+        """Whether the needed sentences occur in their order, whatever stands between them."""
+        wanted = F.array(*map(F.lit, needed))
+        return F.aggregate(stating, F.lit(0), lambda n, name: n + F.when(F.get(wanted, n) == name, 1).otherwise(0)) == len(needed)
 
     licenses = []
     for name, needed in rules:

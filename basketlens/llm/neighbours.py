@@ -1,10 +1,10 @@
 """Approximate nearest neighbours by inner product on a graph of neighbours.
 
 NN-descent builds the graph: every vector starts with its best neighbours within
-a few tiles and repeatedly looks at the neighbours of its neighbours.  A query
-then walks the graph greedily with a wide list.  Both are the same step for
-many lists at once: expand the list's new members, score what they are linked
-to, keep the best.
+a few tiles and looks at the neighbours of its neighbours until hardly any list
+changes.  A query then walks the graph greedily with a wide list.  Both are the same
+step for many lists at once: expand the list's new members, score what they are linked
+to, keep the best.  Equal vectors are one node, so that copies don't fill the lists.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlens.llm.staging import Stages
@@ -22,8 +22,9 @@ from basketlens.llm.vectors import cut_along, matrix, number_vectors
 DEGREE = 16  # neighbours kept for each vector, and as many that it is a neighbour of
 TILE_ROWS = 2000
 BLOCK_ROWS = 10_000  # vectors that one task scores against
-DESCENTS = 2
+SETTLED = 0.01  # the descent ends when a pass changes a smaller share of the neighbours
 WIDTH = 400  # length of a query's list
+ENTRIES = 32  # vectors from all over the table where every query starts too
 
 _LIST = "owner bigint, nodes array<bigint>, scores array<double>, fresh array<boolean>"
 
@@ -145,6 +146,36 @@ def _expand(lists: DataFrame, links: DataFrame, vectors: DataFrame, blocks: int,
     return stages.put(_merge(old.unionByName(scored), width))
 
 
+def _fresh_share(lists: DataFrame) -> float:
+    """The share of neighbours that the last step has found."""
+    fresh = F.size(F.filter("fresh", lambda x: x))
+    return lists.select(F.try_divide(F.sum(fresh), F.sum(F.size("fresh")))).first()[0] or 0.0
+
+
+def _entry_lists(vectors: DataFrame, asking: DataFrame) -> DataFrame:
+    """A list of the same few nodes for each query.  They lead out of tight groups, which are linked to themselves only."""
+    entries = vectors.orderBy(F.xxhash64("row")).limit(ENTRIES).toArrow()
+    rows, values = entries.column("row").to_numpy(), matrix(entries.column("vector"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores = np.einsum("ik,jk->ij", matrix(batch.column("vector")), values)
+            others = [rows != owner for owner in batch.column("row").to_numpy()]
+            found = [[rows[o] for o in others], [s[o] for o, s in zip(others, scores)], [np.ones(o.sum(), bool) for o in others]]
+            yield pa.RecordBatch.from_arrays([batch.column("row"), *map(_lists, found, (pa.int64(), pa.float64(), pa.bool_()))],
+                                             names=["owner", "nodes", "scores", "fresh"])
+
+    return vectors.join(asking.select(F.col("owner").alias("row")), "row").select("row", "vector").mapInArrow(run, _LIST)
+
+
+def _nodes(numbered: DataFrame, count: int) -> DataFrame:
+    """``row``, ``vector`` and ``ids``: each different vector with its smallest ``count`` keys, NULL last."""
+    copies = Window.partitionBy("vector").orderBy(F.asc_nulls_last("id"), "row")
+    first = numbered.withColumn("place", F.row_number().over(copies)).where(F.col("place") <= count)
+    return first.groupBy("vector").agg(F.min_by("row", "place").alias("row"), F.array_sort(F.collect_list(
+        F.struct("place", "id"))).alias("ids")).select("row", "vector", F.col("ids.id").alias("ids"))
+
+
 def nearest_vectors(table: DataFrame, queries: Column, key: str = "vec_id", embedding: str = "embedding", count: int = 20,
                     width: int = WIDTH) -> DataFrame:
     """The ``count`` nearest other rows found for each row of ``table`` that ``queries`` selects.
@@ -152,7 +183,7 @@ def nearest_vectors(table: DataFrame, queries: Column, key: str = "vec_id", embe
     Returns ``query_id``, ``rank`` (from 1), the key and ``score``, the inner
     product in double precision; ties go to the smaller key.  Every row is in the
     graph, so a query starts at its own neighbours there.  A greater ``width``
-    finds more of the true neighbours and takes longer.
+    finds more of the true neighbours and takes longer; with the number of rows, all are found.
 
     Vectors that are NULL, empty or zero or hold a NULL, NaN or infinite value
     take no part.  Repeated rows are rows of their own and neighbours of each
@@ -161,24 +192,37 @@ def nearest_vectors(table: DataFrame, queries: Column, key: str = "vec_id", embe
     stages = Stages(table, "neighbours")
     marked = table.select(table[key], table[embedding], F.coalesce(queries & table[key].isNotNull(), F.lit(False)).alias("asks"))
     numbered = number_vectors(marked, key, embedding, stages, "asks").where("usable")
-    vectors, total = numbered.select("row", "vector"), numbered.count()
-    if total < 2:
+    if numbered.limit(2).count() < 2:
         return table.sparkSession.createDataFrame([], f"query_id bigint, rank int, {key} bigint, score double")
+    # One key more than needed, as a query isn't its own neighbour.
+    nodes = stages.put(_nodes(numbered, count + 1))
+    vectors, total = nodes.select("row", "vector"), nodes.count()
     blocks = -(-total // BLOCK_ROWS)
     lists = _first_lists(vectors, stages)
-    for _ in range(DESCENTS):
+    while _fresh_share(lists) > SETTLED:
         lists = _expand(lists, stages.put(_linked(lists)), vectors, blocks, DEGREE, stages)
     links = stages.put(_linked(lists))
-    asking = numbered.where("asks").select(F.col("row").alias("owner"))
+    asks = stages.put(numbered.where("asks").select(F.col("row").alias("query"), F.col("id").alias("query_id"), "vector").join(
+        vectors.withColumnRenamed("row", "owner"), "vector"))
+    asking = asks.select("owner").distinct()
     # All neighbours of a query are expanded again, as the graph has changed since.
-    found = stages.put(lists.join(asking, "owner").withColumn("fresh", F.transform("fresh", lambda x: F.lit(True))))
+    own = lists.join(asking, "owner").withColumn("fresh", F.transform("fresh", lambda x: F.lit(True)))
+    found = stages.put(_merge(own.unionByName(_entry_lists(vectors, asking)), max(width, count)))
     while not found.where(F.exists("fresh", lambda x: x)).isEmpty():
         found = _expand(found, links, vectors, blocks, max(width, count), stages)
-    ids = numbered.select("row", "id")
-    pairs = found.select("owner", F.explode(F.arrays_zip("nodes", "scores")).alias("e")).select(
-        "owner", F.col("e.nodes").alias("row"), F.col("e.scores").alias("score")).join(ids, "row")
-    ranked = pairs.groupBy("owner").agg(F.slice(F.array_sort(F.collect_list(F.struct(
-        (-F.col("score")).alias("order"), F.col("id").isNull().alias("last"), F.col("id"), F.col("score")))), 1, count).alias("best"))
-    return (ranked.join(ids.select(F.col("row").alias("owner"), F.col("id").alias("query_id")), "owner")
-            .select("query_id", F.posexplode("best").alias("place", "found"))
-            .select("query_id", (F.col("place") + 1).alias("rank"), F.col("found.id").alias(key), F.col("found.score").alias("score")))
+    return _ranked(asks, found, nodes, key, count)
+
+
+def _ranked(asks: DataFrame, found: DataFrame, nodes: DataFrame, key: str, count: int) -> DataFrame:
+    """The best keys of each query from the copies of its own vector and those of the nodes found."""
+    least = F.coalesce(F.get("scores", F.lit(count - 1)), F.lit(float("-inf")))
+    near = F.filter(F.arrays_zip("nodes", "scores"), lambda x: x["scores"] >= least)
+    others = asks.join(found, "owner").select("query", "query_id", F.inline(near)).select(
+        "query", "query_id", F.col("nodes").alias("row"), F.col("scores").alias("score")).join(nodes.select("row", "ids"), "row")
+    square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
+    itself = F.array_position("ids", F.col("query_id")) - 1
+    copies = asks.select("query", "query_id", F.col("owner").alias("row"), square.alias("score")).join(
+        nodes.select("row", "ids"), "row").withColumn("ids", F.filter("ids", lambda x, i: i != F.coalesce(itself, F.lit(-1))))
+    best = Window.partitionBy("query").orderBy(F.desc("score"), F.asc_nulls_last("id"))
+    return others.unionByName(copies).select("query", "query_id", "score", F.explode("ids").alias("id")).withColumn(
+        "rank", F.row_number().over(best)).where(F.col("rank") <= count).select("query_id", "rank", F.col("id").alias(key), "score")

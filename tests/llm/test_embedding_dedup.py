@@ -44,3 +44,8 @@ def test_odd_rows(spark):
     assert got == sorted([*alone, ("7", 1, "7", True), ("10", 1, "7", False), ("8", 3, "8", True), ("8", 3, "8", True),
                           ("9", 3, "8", False), ("None", 3, "8", False)])
     assert embedding_dedup.link_embeddings(table.limit(0)).count() == 0
+
+
+def test_one_usable_vector(spark):
+    table = spark.createDataFrame([(7, [1.0, 2.0]), (8, None)], "vec_id bigint, embedding array<double>")
+    assert sorted(tuple(r) for r in embedding_dedup.link_embeddings(table).collect()) == [(7, 0, 7, True), (8, 0, 8, True)]

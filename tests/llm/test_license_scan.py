@@ -61,3 +61,9 @@ def test_odd_rows(spark):
     got = scan_licenses(docs).collect()
     assert len(got) == docs.count() and all(r["licenses"] == [] for r in got)
     assert scan_licenses(docs.limit(0)).count() == 0
+
+
+def test_thousands_of_sentences_between_two_of_a_licence(spark):
+    between = "Released under the MIT License.\n\n" * 20_000
+    text = f"{SENTENCES['mit-grant']}\n\n{between}{SENTENCES['mit-condition']}"
+    assert found(spark, text, between + "SPDX-License-Identifier: MIT" + " OR MIT" * 20_000) == [["MIT"], ["MIT"]]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from basketlens.llm.neighbours import nearest_vectors
@@ -27,6 +28,20 @@ def test_recall_and_scores(spark):
     assert hits >= 0.9 * 20 * len(found)
 
 
+@pytest.mark.parametrize("copies, apart", [(18, 0.0), (500, 0.0), (18, 1e-4)])
+def test_groups_of_copies(spark, copies, apart):
+    """Queries in a tight group find 20 neighbours: first its smallest keys, then others."""
+    random = np.random.default_rng(1)
+    vectors = random.normal(size=(1500, 16))
+    vectors[200:200 + copies] = 3 * vectors[200] + apart * random.normal(size=(copies, 16))
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>")
+    got = nearest_vectors(rows, F.col("vec_id").between(200, 203)).orderBy("query_id", "rank").collect()
+    for query in range(200, 204):
+        scores = np.einsum("ij,j->i", vectors, vectors[query])
+        expected = [int(i) for i in np.lexsort((np.arange(1500), -scores)) if i != query][:20]
+        assert [r["vec_id"] for r in got if r["query_id"] == query] == expected
+
+
 def test_odd_rows(spark):
     rows = [(20, [1.0, 0.0]), (3, [2.0, 0.0]), (2, [2.0, 0.0]), (2, [2.0, 0.0]), (None, [3.0, 1.0]), (0, None), (40, [0.0, 0.0]),
             (60, [float("nan"), 1.0]), (5, [-1.0])]
