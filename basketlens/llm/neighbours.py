@@ -22,7 +22,7 @@ from basketlens.llm.vectors import cut_along, matrix, number_vectors
 DEGREE = 16  # neighbours kept for each vector, and as many that it is a neighbour of
 TILE_ROWS = 2000
 BLOCK_ROWS = 10_000  # vectors that one task scores against
-SETTLED = 0.01  # the descent ends when a pass changes a smaller share of the neighbours
+SETTLED = 0.05  # the descent ends when a pass changes a smaller share of the neighbours
 WIDTH = 400  # length of a query's list
 ENTRIES = 32  # vectors from all over the table where every query starts too
 
@@ -129,15 +129,23 @@ def _expand(lists: DataFrame, links: DataFrame, vectors: DataFrame, blocks: int,
         rows, values = stored.column("row").to_numpy(), matrix(stored.column("vector"))
         order = np.argsort(rows)
         rows, values = rows[order], values[order]
-        found = []
-        for batch in asking.to_batches():
-            queries = matrix(batch.column("vector"))
-            for query, floor, asked in zip(queries, batch.column("floor").to_numpy(), batch.column("asked")):
-                nodes = asked.values.to_numpy()
-                scores = np.einsum("ij,j->i", values[np.searchsorted(rows, nodes)], query)
-                found.append(_best(nodes[scores >= floor], scores[scores >= floor], np.ones((scores >= floor).sum(), bool), width))
-        return pa.table([asking.column("owner").combine_chunks(), *(_lists([f[k] for f in found], kind) for k, kind in enumerate(
-            (pa.int64(), pa.float64(), pa.bool_())))], names=["owner", "nodes", "scores", "fresh"])
+        nodes, sizes, scores = [], [], []
+        for start in range(0, len(asking), 50):
+            batch = asking.slice(start, 50).combine_chunks()
+            asked = batch.column("asked").chunk(0)
+            query = np.repeat(np.arange(len(batch)), asked.value_lengths().to_numpy())
+            node = asked.flatten().to_numpy()
+            score = np.einsum("ij,ij->i", values[np.searchsorted(rows, node)], matrix(batch.column("vector"))[query])
+            # A list that is full takes only what is better than its last entry.
+            good = score >= batch.column("floor").to_numpy()[query]
+            nodes.append(node[good])
+            scores.append(score[good])
+            sizes.append(np.bincount(query[good], minlength=len(batch)))
+        offsets = pa.array(np.cumsum(np.concatenate([[0], *sizes])).astype(np.int32))
+        found = [pa.array(np.concatenate([np.zeros(0, t), *x])) for t, x in ((np.int64, nodes), (np.float64, scores))]
+        found.append(pa.array(np.ones(len(found[0]), bool)))
+        return pa.table([asking.column("owner"), *(pa.ListArray.from_arrays(offsets, x) for x in found)],
+                        names=["owner", "nodes", "scores", "fresh"])
 
     kind = vectors.schema["vector"].dataType.simpleString()
     asked = wanted.mapInArrow(deal, f"block bigint, owner bigint, floor double, vector {kind}, asked array<bigint>")
