@@ -21,7 +21,7 @@ from basketlens.llm.staging import Stages, small_side
 from basketlens.llm.suffixes import repeated_intervals, sort_places
 
 # Bytes of text that one task holds at a time, in a block of documents and in a bin.
-BLOCK_BYTES, BIN_BYTES = 4 << 20, 1 << 20
+BLOCK_BYTES, BIN_BYTES = 4 << 20, 1 << 19
 PIECE = 1 << 15
 _MIX = (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9)
 _STRINGS = "bin bigint, block bigint, id bigint, start int, stop int, string binary"
@@ -286,7 +286,7 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
     seen = block_anchors(blocks, length, anchor).selectExpr(
         "anchor", "block", "places", "count(*) over (partition by anchor) > 1 or several as shared",
         "sum(places) over (partition by anchor) as total")
-    shared = stages.put(seen.where("shared").select("anchor", "block", "places", (F.col("total") > bin_bytes // 8).alias("common")))
+    shared = stages.put(seen.where("shared").select("anchor", "block", "places", (F.col("total") > bin_bytes // 4).alias("common")))
     # A place with a common anchor takes a whole string, others a few bytes each.
     size = shared.select(F.sum(F.col("places").cast("bigint") * F.when(F.col("common"), length).otherwise(4))).first()[0] or 0
     strings = cut_strings(blocks, shared.drop("places"), length, anchor, 1 + size // bin_bytes)
