@@ -17,8 +17,11 @@ from basketlens.operators import (
     baskets,
     cohorts,
     conform,
+    dashboard,
     features,
+    history,
     lifetable,
+    promotions,
     segments,
     sequences,
 )
@@ -116,6 +119,11 @@ def survival_series(spark: SparkSession, folder: str) -> DataFrame:
     return lifetable.survival_series(_orders(spark, folder))
 
 
+def time_to_churn_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of users not yet churned by days since their first order."""
+    return history.time_to_churn_curve(_orders(spark, folder))
+
+
 # Per-user metrics ------------------------------------------------------------
 
 def user_order_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -293,6 +301,11 @@ def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     return affinity.product_recommendations(_lines(spark, folder))
 
 
+def recommendation_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Hits of the recommended partners and of the most popular products in withheld baskets."""
+    return promotions.recommendation_backtest(_orders(spark, folder), _lines(spark, folder))
+
+
 def frequent_itemsets(spark: SparkSession, folder: str) -> DataFrame:
     return affinity.frequent_itemsets(_lines(spark, folder))
 
@@ -372,6 +385,18 @@ def load_all_tables(spark: SparkSession, folder: str, tables: str | None = None)
     return load.load_all_tables(_uploads(spark, folder), _warehouse(spark, "load_all_tables", tables))
 
 
+def load_csv_folder(spark: SparkSession, folder: str, tables: str | None = None) -> DataFrame:
+    """Load the CSV files in ``folder`` itself; the other loads read them from ``upload_lines``."""
+    from basketlens.plans import load
+    return load.load_csv_folder(spark, folder, _warehouse(spark, "load_csv_folder", tables))
+
+
+def catalogue_change_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Products that the uploaded catalogue adds, removes or changes."""
+    from basketlens.plans import load
+    return load.catalogue_change_report(_products(spark, folder), _uploads(spark, folder))
+
+
 def conform_orders(spark: SparkSession, folder: str, tables: str | None = None) -> DataFrame:
     """Feed rows with both keys in the declared schema; rejected keys are written aside."""
     result = conform.conform_orders(Tables(spark, folder).user_orders)
@@ -429,6 +454,32 @@ def build_recommendations(spark: SparkSession, folder: str, tables: str | None =
                                          t.order_products_prior, t.products)
 
 
+def build_insights_report(spark: SparkSession, folder: str, tables: str | None = None) -> DataFrame:
+    """Apply the uploads and write the headline findings."""
+    from basketlens.plans import insights
+    t = Tables(spark, folder)
+    return insights.build_insights_report(_warehouse(spark, "build_insights_report", tables), t.user_orders,
+                                          t.order_products_prior, t.upload_lines)
+
+
+def build_order_history_features(spark: SparkSession, folder: str, tables: str | None = None) -> DataFrame:
+    """Write each user's behaviour as known at every order."""
+    built = history.order_history_features(_orders(spark, folder), _lines(spark, folder))
+    return _warehouse(spark, "build_order_history_features", tables).write("order_history_features", built)
+
+
+def build_dashboard_cube(spark: SparkSession, folder: str, tables: str | None = None) -> DataFrame:
+    """Write the counts per department, weekday and hour with all totals."""
+    built = dashboard.dashboard_cube(_orders(spark, folder), _lines(spark, folder), _products(spark, folder))
+    return _warehouse(spark, "build_dashboard_cube", tables).write("dashboard_cube", built)
+
+
+def build_promotion_plan(spark: SparkSession, folder: str, tables: str | None = None) -> DataFrame:
+    """Write each user's usual time to order, staple product and a new product to suggest."""
+    built = promotions.promotion_plan(_orders(spark, folder), _lines(spark, folder), _products(spark, folder))
+    return _warehouse(spark, "build_promotion_plan", tables).write("promotion_plan", built)
+
+
 def export_chart_series(spark: SparkSession, folder: str, tables: str | None = None) -> DataFrame:
     from basketlens.plans import reports
     t = Tables(spark, folder)
@@ -452,6 +503,20 @@ def customer_segmentation_model(spark: SparkSession, folder: str, tables: str |
                                               t.user_orders, t.order_products_prior, t.products)
 
 
+def next_order_timing(spark: SparkSession, folder: str, tables: str | None = None) -> DataFrame:
+    """Days before each user's last order, predicted from the earlier ones."""
+    from basketlens.plans import next_order
+    t = Tables(spark, folder)
+    return next_order.next_order_timing(_warehouse(spark, "next_order_timing", tables), t.user_orders, t.order_products_prior)
+
+
+def reorder_prediction(spark: SparkSession, folder: str, tables: str | None = None) -> DataFrame:
+    """The chance that each product a user has bought is in their latest basket."""
+    from basketlens.plans import next_order
+    t = Tables(spark, folder)
+    return next_order.reorder_prediction(_warehouse(spark, "reorder_prediction", tables), t.user_orders, t.order_products_prior)
+
+
 def user_recommendations(spark: SparkSession, folder: str, tables: str | None = None) -> DataFrame:
     """Ten new products for every user, from what users with similar purchases bought."""
     from basketlens.plans import recommender

@@ -14,7 +14,9 @@ from basketlens.operators import (
     cohorts_sql,
     conform_sql,
     features_sql,
+    history_sql,
     lifetable_sql,
+    promotions_sql,
     segments_sql,
     sequences_sql,
 )
@@ -33,6 +35,8 @@ CASES = {
     "survival_series": (lifetable_sql.SURVIVAL_SERIES_SQL, False),
     "hazard_percent": (lifetable_sql.HAZARD_PERCENT_SQL, True),
     "survival_hazard_table": (lifetable_sql.SURVIVAL_HAZARD_TABLE_SQL, True),
+    "time_to_churn_curve": (history_sql.TIME_TO_CHURN_CURVE_SQL, False),
+    "recommendation_backtest": (promotions_sql.RECOMMENDATION_BACKTEST_SQL, False),
     "dedupe_orders": (conform_sql.DEDUPE_ORDERS_SQL, False),
     "conform_orders": (conform_sql.CONFORM_ORDERS_SQL, False),
     "primary_key_violations": (conform_sql.PRIMARY_KEY_VIOLATIONS_SQL, False),
