@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.llm.staging import Stages
+from basketlens.llm.staging import Stages, large_side
 
 WORDS = r"[A-Za-zÀ-ÿ]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -55,8 +55,8 @@ def near_words(words: DataFrame, stages: Stages) -> DataFrame:
         return words.select(F.col("word").alias("near"), (size + missing).alias("size"), F.inline(keys))
 
     chunks = filed(0).withColumnRenamed("near", "word")
-    same_size = chunks.join(filed(0), ["size", "part", "rest"]).where("word < near")
-    shorter = chunks.join(filed(1), ["size", "part", "rest"])
+    same_size = chunks.join(large_side(filed(0)), ["size", "part", "rest"]).where("word < near")
+    shorter = chunks.join(large_side(filed(1)), ["size", "part", "rest"])
     pairs = stages.put(same_size.unionByName(shorter).where(
         F.call_function("levenshtein", F.col("word"), F.col("near"), F.lit(1)) == 1).select("word", "near").distinct())
     return pairs.unionByName(pairs.select(F.col("near").alias("word"), F.col("word").alias("near")))
@@ -74,14 +74,14 @@ def group_spellings(words: DataFrame, min_chars: int = 5, min_count: int = 3, do
     stages = Stages(words, "spelling")
     words = stages.put(words.where((F.length("word") >= min_chars) & (F.col("n") >= min_count)).select("word", "n"))
     counts = words.select(F.col("word").alias("near"), F.col("n").alias("near_n"))
-    best = near_words(words.select("word"), stages).join(counts, "near").groupBy("word").agg(
+    best = near_words(words.select("word"), stages).join(large_side(counts), "near").groupBy("word").agg(
         F.count("*").alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("rank"), F.col("near").alias("form"))).alias("best"))
-    found = words.join(best, "word", "left").select(
+    found = words.join(large_side(best), "word", "left").select(
         "word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"),
         F.when(-F.col("best.rank") >= dominance * F.col("n"), F.col("best")).alias("best"))
     found = stages.put(found.select("word", F.col("best.form").alias("form"), "n", "n_near", (-F.col("best.rank")).alias("form_n")))
     roots = _chain_ends(found.where("form is not null").select("word", F.col("form").alias("root")), stages)
-    return found.join(roots, "word", "left").select(
+    return found.join(large_side(roots), "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
 
 
@@ -89,7 +89,7 @@ def _chain_ends(steps: DataFrame, stages: Stages) -> DataFrame:
     """Follow ``word`` to ``root`` to the last; each pass doubles the steps taken, and counts rise along a chain."""
     while True:
         further = steps.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        steps = stages.put(steps.join(further, "root", "left").select(
+        steps = stages.put(steps.join(large_side(further), "root", "left").select(
             "word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")))
         if steps.where("moved").isEmpty():
             return steps.select("word", "root")

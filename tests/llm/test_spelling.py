@@ -7,7 +7,7 @@ import re
 import zlib
 from collections import Counter
 
-from basketlens.llm.spelling import corpus_words, group_spellings
+from basketlens.llm.spelling import corpus_words, group_spellings, near_words
 from tests.llm.rows import documents, odd_documents
 
 
@@ -65,3 +65,16 @@ def test_odd_rows(spark):
     docs = odd_documents(spark)
     assert {r["word"]: r["n"] for r in group_spellings(corpus_words(docs)).collect()}["words"] == 5000
     assert group_spellings(corpus_words(docs.limit(0))).count() == 0
+
+
+def test_word_tables_are_not_broadcast(spark, scratch_dir, capsys):
+    class Unwritten:
+        def put(self, df):
+            return df
+
+    spark.createDataFrame([("color", 40), ("colour", 100)], "word string, n bigint").write.parquet(f"{scratch_dir}/words")
+    words = spark.read.parquet(f"{scratch_dir}/words")
+    near_words(words.select("word"), Unwritten()).explain()
+    group_spellings(words).explain()
+    plans = capsys.readouterr().out
+    assert "Join" in plans and "Broadcast" not in plans
