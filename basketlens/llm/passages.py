@@ -197,10 +197,26 @@ def _string_hashes(text: np.ndarray, places: np.ndarray, length: int) -> np.ndar
     return (hashes ^ hashes >> np.uint64(32)).astype(np.int64)
 
 
+def join_ranges(ranges: pa.Table) -> pa.Table:
+    """One row per block: the lists of ``start`` and ``stop`` of its ranges in order, with those that touch made one."""
+    numbers, block = np.unique(ranges.column("block").to_numpy(), return_inverse=True)
+    starts, stops = (ranges.column(x).to_numpy() + (block << 32) for x in ("start", "stop"))
+    order = np.argsort(starts)
+    starts, stops = starts[order], np.maximum.accumulate(stops[order])
+    first = np.flatnonzero(np.concatenate([[True], starts[1:] > stops[:-1]])[:len(starts)])
+    starts, stops = starts[first], stops[np.append(first[1:], len(stops))[:len(first)] - 1]
+    offsets = pa.array(np.searchsorted(starts >> 32, np.arange(len(numbers) + 1)).astype(np.int32))
+    lists = [pa.ListArray.from_arrays(offsets, pa.array((x & 0xFFFFFFFF).astype(np.int32))) for x in (starts, stops)]
+    return pa.table([pa.array(numbers), *lists], names=["block", "start", "stop"])
+
+
 def repeated_ranges(strings: DataFrame, length: int) -> DataFrame:
-    """``block``, ``start`` and ``stop`` of the bytes whose strings an earlier document has."""
+    """``block``, and lists of ``start`` and ``stop`` of the bytes whose strings an earlier document has."""
 
     def run(table: pa.Table) -> pa.Table:
+        return join_ranges(find(table))
+
+    def find(table: pa.Table) -> pa.Table:
         known = table.filter(pa.compute.is_null(table.column("string"))).select(["block", "start", "stop"])
         table = table.filter(pa.compute.is_valid(table.column("string")))
         if not len(table):
@@ -235,7 +251,7 @@ def repeated_ranges(strings: DataFrame, length: int) -> DataFrame:
                           pa.array((ends + shift + length).astype(np.int32))], names=["block", "start", "stop"])
         return pa.concat_tables([known, found.cast(known.schema)])
 
-    return strings.groupBy("bin").applyInArrow(run, "block bigint, start int, stop int")
+    return strings.groupBy("bin").applyInArrow(run, "block bigint, start array<int>, stop array<int>")
 
 
 def _left_over(blocks: DataFrame, ranges: DataFrame, length: int) -> DataFrame:
@@ -245,8 +261,8 @@ def _left_over(blocks: DataFrame, ranges: DataFrame, length: int) -> DataFrame:
         results = []
         for rows in left.column("rows"):
             block = Block(rows.as_py())
-            depth = np.bincount(right.column("start").to_numpy(), minlength=len(block.text) + 1)
-            depth -= np.bincount(right.column("stop").to_numpy(), minlength=len(block.text) + 1)
+            starts, stops = (pa.compute.list_flatten(right.column(x)).to_numpy() for x in ("start", "stop"))
+            depth = np.bincount(starts, minlength=len(block.text) + 1) - np.bincount(stops, minlength=len(block.text) + 1)
             begins = block.ends - block.sizes
             gone = (np.cumsum(depth)[:-1] > 0) | np.repeat(block.copy & (block.sizes >= length), block.sizes)
             edge = np.zeros(len(gone) + 1, bool)

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
 
-from basketlens.llm.passages import remove_repeated_passages
+from basketlens.llm.passages import join_ranges, remove_repeated_passages
 from tests.llm.rows import documents, odd_documents
 
 
@@ -58,3 +59,10 @@ def test_odd_rows(spark):
     got = remove_repeated_passages(docs).collect()
     assert len(got) == docs.count() and all(not r["spans"] for r in got)
     assert remove_repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_ranges_of_a_block_are_one_row():
+    ranges = pa.table({"block": pa.array([7, 2, 7, 7, 2, 7], pa.int64()), "start": pa.array([60, 5, 0, 10, 90, 20], pa.int32()),
+                       "stop": pa.array([110, 55, 80, 60, 140, 70], pa.int32())})
+    assert join_ranges(ranges).to_pylist() == [{"block": 2, "start": [5, 90], "stop": [55, 140]}, {"block": 7, "start": [0], "stop": [110]}]
+    assert join_ranges(ranges[:0]).num_rows == 0
