@@ -234,6 +234,7 @@ def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text", t
 
     kept = among(docs, chosen, "left_semi")
     repeated = stages.put(with_words.groupBy("id", "raw").count().where("count > 1").select("id", "raw"))
+    stages.clear(keep=2)
     if repeated.isEmpty():
         return kept
     return among(kept, repeated, "left_anti").unionByName(
