op3_byte_bpe: decode from the token list instead of converting it back

Symptom: Tokenizing spent 669 Python CPU seconds per GB of documents, more than twice what the encoding itself needs.
Evidence: Profiled on 4,000 documents, turning each Arrow array of ids back into a Python list took as long as encoding the text (3.0 and 3.1 s).
Fix: The list that the encoder returns is kept and used for the decoding check.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 741 -> 367 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 59 -> 27 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 5978 -> 2754 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 137 -> 72 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 305 -> 204 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 24 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -93,12 +93,13 @@ def encode_texts(docs: DataFrame, rank_file: str | None = None, text: str = "tex
                 batch = whole.slice(start, 500)
                 ids, counts, id_hashes, text_hashes = [], [], [], []
                 for value in batch.column(kept.index(text)):
-                    tokens = pa.array(encode(encoding, value.as_py() or ""), pa.int32())
+                    encoded = encode(encoding, value.as_py() or "")
+                    tokens = pa.array(encoded, pa.int32())
                     packed = tokens.buffers()[1].to_pybytes()[:4 * len(tokens)] if len(tokens) else b""
                     ids.append(tokens)
                     counts.append(len(tokens))
                     id_hashes.append(hashlib.sha256(packed).hexdigest())
-                    text_hashes.append(hashlib.sha256(encoding.decode_bytes(tokens.to_pylist())).hexdigest())
+                    text_hashes.append(hashlib.sha256(encoding.decode_bytes(encoded)).hexdigest())
                 offsets = pa.array([0, *_running(counts)], pa.int32())
                 lists = pa.ListArray.from_arrays(offsets, pa.concat_arrays(ids or [pa.array([], pa.int32())]))
                 yield pa.RecordBatch.from_arrays(

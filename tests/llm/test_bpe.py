@@ -48,3 +48,12 @@ def test_odd_rows(spark):
     assert got.count() == docs.count()
     assert got.columns.count("token_ids") == 1 and dict(got.dtypes)["token_ids"] == "array<int>"
     assert bpe.encode_texts(docs.limit(0)).count() == 0
+
+
+def test_odd_texts_decode_to_themselves(spark, encoding):
+    got = bpe.encode_texts(odd_documents(spark)).collect()
+    for row in got:
+        text = row["text"] or ""
+        assert row["token_ids"] == bpe.encode(encoding, text) and row["n_tokens"] == len(row["token_ids"])
+        assert row["decoded_sha256"] == hashlib.sha256(text.encode()).hexdigest()
+    assert sum(row["doc_id"] == 4 for row in got) == 3
