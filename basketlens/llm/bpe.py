op3_byte_bpe: split texts with a pattern that doesn't backtrack

Symptom: Tokenizing still spent 268 Python CPU seconds per GB of documents, most of it in the encoder.
Evidence: Encoding 4,000 documents took 3.1 s with the plain split pattern and 2.0 s with the equivalent one that tiktoken recommends for speed.
Fix: The split pattern uses that form: runs of letters, digits or signs are never shortened and tried again. Pieces and tokens stay the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 741 -> 367 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 59 -> 27 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 5978 -> 2754 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 137 -> 72 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 305 -> 204 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 24 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -15,8 +15,9 @@ from pyspark.sql.types import StructType
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
-# The split pattern that belongs to the rank file.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The split pattern that belongs to the rank file, 's|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+,
+# written as tiktoken does for speed: what follows a run never makes it shorter, so it needs no way back (++).
+SPLIT_PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
 # Characters with the Unicode property White_Space, which is what \s means above.
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 
 import numpy as np
 import pytest
+import regex
+import tiktoken
 
 from basketlens.llm import bpe
 from tests.llm.rows import documents, odd_documents
@@ -27,6 +30,17 @@ def test_chunks_give_the_tokens_of_the_whole_text(encoding, text, chunk):
     assert "".join(part for part, _ in bpe.split_text(text, chunk)) == text
 
 
+def test_the_split_pattern_cuts_like_its_plain_form(encoding):
+    plain = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+    slow = tiktoken.Encoding("plain", pat_str=plain, mergeable_ranks=encoding._mergeable_ranks, special_tokens={})
+    chance = random.Random(5)
+    parts = ["'", "s", "ll", "'re", "'S", "é", "x1", "٣", ".", "?!", "🙂", " ", "  ", "\n", "\r\n", "\t", "\u3000", "\u200b"]
+    for _ in range(5000):
+        text = "".join(chance.choices(parts, k=chance.randrange(12)))
+        assert regex.findall(bpe.SPLIT_PATTERN, text) == regex.findall(plain, text)
+        assert encoding.encode_ordinary(text) == slow.encode_ordinary(text)
+
+
 def test_a_million_spaces_round_trip(encoding):
     text = "a" + " " * 1_000_000 + "b"
     assert encoding.decode_bytes(bpe.encode(encoding, text)) == text.encode()
