op8_ngram_jaccard_join: split and send the texts of candidates once

Symptom: Shuffle grew faster than the documents: 96 MB on 0.10 GB and 601 MB on 0.51 GB, a power of 1.14.
Evidence: Fetching the texts of 29,546 candidates took 47 CPU seconds, as much as hashing all 256,410 documents, because a join key split every text into words. On 0.51 GB, the words were then stored and shuffled a second time (88 MB) to meet their band hashes.
Fix: Candidates are found by key and text hash, and carry the list of their band hashes, so their words go straight to the comparisons.
Effect: at 0.6 GB of input CPU 613 -> 540 s, shuffle 0.56 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 1.48 -> 1.41 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 3388 -> 2339 s, shuffle 7.22 -> 6.23 GB, spill 0.00 -> 0.00 GB, read 15.04 -> 14.05 GB, longest task 38 -> 34 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 0.6 GB of input CPU 831 -> 668 s, shuffle 0.60 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.54 GB, longest task 26 -> 24 s, peak JVM execution memory of a task 206 -> 206 MB.

@@ -153,8 +153,10 @@ def _grouped(docs: DataFrame, key: str, text: str, threshold: float, size: int,
                          word_hashes(docs[text]).alias("words"))
     hashed = hashed.withColumn("class", F.when(F.size("words") > 0, F.xxhash64("words")))
     signed = stages.put(_signatures(hashed, size, bands, rows))
+    first = F.min(F.struct(F.col("id").isNull().alias("last"), "id", "raw")).alias("first")
     classes = stages.put(signed.where(F.col("class").isNotNull()).groupBy("class").agg(
-        F.count("*").alias("copies"), F.min("id").alias("id"), F.any_value("bands").alias("bands")))
+        F.count("*").alias("copies"), first, F.any_value("bands").alias("bands"))
+        .select("class", "copies", "first.id", "first.raw", "bands"))
 
     filed = classes.select("class", F.explode("bands").alias("bucket"))
     mixed = F.xxhash64("class")
@@ -162,21 +164,22 @@ def _grouped(docs: DataFrame, key: str, text: str, threshold: float, size: int,
                                           F.bit_xor(F.xxhash64(mixed)).alias("b")).where("n > 1")
     # Bands that bring the same classes together need only one comparison.
     buckets = stages.put(buckets.groupBy("n", "a", "b").agg(F.min("bucket").alias("bucket")).select("bucket", "n"))
-    members = stages.put(filed.join(small_side(buckets), "bucket"))
-    candidates = stages.put(members.groupBy("class").agg(F.collect_set("bucket").alias("buckets"))
-                            .join(classes.select("class", "copies", "id"), "class"))
+    members = filed.join(small_side(buckets), "bucket")
+    candidates = stages.put(members.groupBy("class").agg(F.collect_set(F.struct("bucket", "n")).alias("filed"))
+                            .join(classes.drop("bands"), "class"))
 
-    wanted = candidates.select("class", F.col("id").alias("first_id"))
+    # A row is found by its key and the hash of its text, so that only the texts of candidates are split into words.
+    wanted = candidates.select("class", F.col("id").alias("first_id"), "raw")
     texts = docs.select(docs[key].cast("bigint").alias("id"), docs[text].alias("text"))
-    texts = texts.join(small_side(wanted), F.col("id").eqNullSafe(F.col("first_id"))).withColumn(
-        "words", word_hashes(F.col("text"))).where(F.xxhash64("words") == F.col("class"))
-    full = texts.select("class", "words").dropDuplicates(["class"]).join(candidates.drop("id"), "class")
+    texts = texts.join(small_side(wanted), F.col("id").eqNullSafe(F.col("first_id")) & (F.xxhash64("text") == F.col("raw")))
+    full = texts.select("class", word_hashes(F.col("text")).alias("words")).dropDuplicates(["class"]).join(
+        candidates.select("class", "copies", "filed"), "class")
 
     tiles = F.ceil(F.col("n") / TILE_CLASSES).cast("int")
-    tiled = members.withColumn("tile", F.pmod(F.xxhash64("class"), tiles).cast("int")).withColumn(
-        "other", F.explode(F.sequence(F.lit(0), tiles - 1)))
+    tiled = full.select("class", "copies", "words", F.col("filed.bucket").alias("buckets"), F.inline("filed")).withColumn(
+        "tile", F.pmod(F.xxhash64("class"), tiles).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), tiles - 1)))
     pairs = tiled.select("bucket", F.least("tile", "other").alias("left"), F.greatest("tile", "other").alias("right"),
-                         "tile", "class").join(stages.put(full), "class")
+                         "tile", "class", "copies", "words", "buckets")
     links = stages.put(pairs.groupBy("bucket", "left", "right").applyInArrow(
         _compare(threshold, size), "class bigint, links bigint, peer bigint"))
 

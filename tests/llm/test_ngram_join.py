@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 
 import pytest
 
@@ -55,6 +56,14 @@ def test_equals_all_pairs(spark, monkeypatch, tile):
     assert [(r["doc_id"], r["n_links"], r["class_id"]) for r in got] == brute_force(rows)
 
 
+def test_rows_without_a_key_of_their_own(spark):
+    rows = near_copies()
+    keys = [None if i % 7 == 0 else i // 3 for i, _, _ in rows]
+    found = ngram_join.join_similar(documents(spark, [(key, text, "a") for key, (_, text, _) in zip(keys, rows)])).collect()
+    assert Counter((r["doc_id"], r["n_links"]) for r in found) == Counter(
+        (key, n) for key, (_, n, _) in zip(keys, brute_force(rows)))
+
+
 def test_keeps_one_of_each_group(spark):
     rows = near_copies()
     docs = documents(spark, rows)
