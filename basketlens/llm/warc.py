op5_warc: unpack the archives once for sizes, digests and revisits

Symptom: Reading archives back spent 130 Python CPU seconds per GB of pages, mostly on unpacking the same files again.
Evidence: On 0.14 GB, three stages each unpacked all archives and took 5, 10 and 8 task seconds: one for stored pages, one for revisits and one for the pages they refer to.
Fix: Sizes and digests of the records are written as a narrow table, and all three uses read that.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 410 -> 297 s, shuffle 0.23 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.62 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 71 -> 38 MB; at 6 GB of input CPU 1384 -> 918 s, shuffle 2.26 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 8.58 -> 6.13 GB, longest task 20 -> 31 s, peak JVM execution memory of a task 170 -> 38 MB; with hot keys, at 0.6 GB of input CPU 311 -> 238 s, shuffle 0.09 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.23 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketlens.llm.staging import Stages
+
 CRLF = b"\r\n"
 HTTP_HEAD = CRLF.join([b"HTTP/1.1 200 OK", b"Content-Type: text/html; charset=utf-8", b"Transfer-Encoding: chunked",
                        b"", b""])
@@ -185,9 +187,13 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
-    """Add to each record the size and digest of its full payload and, for revisits, the page that has it."""
-    found = records.select("page_id", "url", "record_type", F.octet_length("payload").cast("bigint").alias("payload_bytes"),
-                           F.coalesce(F.sha2("payload", 256), "payload_digest").alias("payload_digest"))
+    """Add to each record the size and digest of its full payload and, for revisits, the page that has it.
+
+    Sizes and digests are written once, as each further use would unpack the archives again.
+    """
+    found = Stages(records, "warc").put(records.select(
+        "page_id", "url", "record_type", F.octet_length("payload").cast("bigint").alias("payload_bytes"),
+        F.coalesce(F.sha2("payload", 256), "payload_digest").alias("payload_digest")))
     stored = found.where("record_type = 'response'").groupBy("payload_digest").agg(
         F.min("page_id").alias("refers_to"), F.first("payload_bytes", ignorenulls=True).alias("stored_bytes"))
     revisits = found.where("record_type = 'revisit'").drop("payload_bytes").join(stored, "payload_digest", "left")

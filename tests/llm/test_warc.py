@@ -48,6 +48,17 @@ def test_pages_come_back(spark, scratch_dir):
                           for i, html in rows), key=str)
 
 
+def test_archives_are_unpacked_once(spark, scratch_dir, capsys):
+    pages = spark.createDataFrame([(1, "http://a.net/", "x" * 200), (2, "http://a.net/", "x" * 200)],
+                                  "page_id bigint, url string, html string")
+    warc.write_archives(pages, f"{scratch_dir}/archives")
+    resolved = warc.resolve_revisits(warc.read_archives(spark, f"{scratch_dir}/archives"))
+    resolved.explain()
+    plan = capsys.readouterr().out
+    assert "Scan parquet" in plan and "MapInArrow" not in plan and "binaryFile" not in plan
+    assert sorted((r["page_id"], r["refers_to"]) for r in resolved.where("record_type = 'revisit'").collect()) == [(2, 1)]
+
+
 def test_empty_table(spark, scratch_dir):
     pages = spark.createDataFrame([], "page_id bigint, url string, html string")
     warc.write_archives(pages, f"{scratch_dir}/archives")
