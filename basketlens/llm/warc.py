op5_warc: don't shuffle payloads to look up the few repeated ones

Symptom: Writing pages to archives shuffled 1.2 times the size of the pages.
Evidence: On 0.14 GB, 165 of 175 MB shuffled were whole payloads, sorted by digest to meet the table of repeated digests, whose size Spark didn't know when it planned the join.
Fix: The table of repeated digests is written first. Spark then broadcasts it if it is below its broadcast threshold, and sorts both sides as before if not.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 410 -> 297 s, shuffle 0.23 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.62 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 71 -> 38 MB; at 6 GB of input CPU 1384 -> 918 s, shuffle 2.26 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 8.58 -> 6.13 GB, longest task 20 -> 31 s, peak JVM execution memory of a task 170 -> 38 MB; with hot keys, at 0.6 GB of input CPU 311 -> 238 s, shuffle 0.09 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.23 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -88,6 +88,19 @@ def parse_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
         at += 4
 
 
+def mark_revisits(pages: DataFrame, key: str, url: str, html: str, min_revisit_bytes: int) -> DataFrame:
+    """The pages with their payloads' digests, and whether each is ``stored`` in full or revisits another page."""
+    payload = F.coalesce(pages[html].cast("binary"), F.lit(b""))
+    rows = pages.select(pages[key].cast("bigint").alias("page"), F.coalesce(pages[url], F.lit("")).alias("url"),
+                        payload.alias("payload"), F.sha2(payload, 256).alias("digest"))
+    shared = (rows.where(F.octet_length("payload") >= min_revisit_bytes).groupBy("digest")
+              .agg(F.min("page").alias("first"), F.count("*").alias("n")).where("n > 1 and first is not null"))
+    # Written first, so that Spark knows its size: a small one is broadcast, and the payloads aren't shuffled.
+    shared = Stages(pages, "warc").put(shared.select("digest", "first"))
+    return rows.join(shared, "digest", "left").select(
+        "page", "url", "digest", F.col("page").eqNullSafe(F.coalesce("first", "page")).alias("stored"), "payload")
+
+
 def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str = "url", html: str = "html",
                    min_revisit_bytes: int = 100) -> None:
     """Write a record for every row of ``pages`` to WARC files in ``folder``.
@@ -97,14 +110,7 @@ def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str
     others revisit them; shorter payloads are always stored.  A NULL payload is
     empty.  Repeated rows get a record each.
     """
-    payload = F.coalesce(pages[html].cast("binary"), F.lit(b""))
-    rows = pages.select(pages[key].cast("bigint").alias("page"), F.coalesce(pages[url], F.lit("")).alias("url"),
-                        payload.alias("payload"), F.sha2(payload, 256).alias("digest"))
-    shared = (rows.where(F.octet_length("payload") >= min_revisit_bytes).groupBy("digest")
-              .agg(F.min("page").alias("first"), F.count("*").alias("n")).where("n > 1 and first is not null"))
-    marked = rows.join(shared.select("digest", "first"), "digest", "left").select(
-        "page", "url", "digest", F.col("page").eqNullSafe(F.coalesce("first", "page")).alias("stored"), "payload")
-
+    marked = mark_revisits(pages, key, url, html, min_revisit_bytes)
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -48,6 +48,16 @@ def test_pages_come_back(spark, scratch_dir):
                           for i, html in rows), key=str)
 
 
+def test_payloads_are_not_shuffled_for_few_repeats(spark, capsys):
+    rows = [(i, "http://a.net/", f"{i // 2}" * 200) for i in range(20, 29)] + [(None, None, "11" * 200), (5, None, None), (5, None, None)]
+    marked = warc.mark_revisits(spark.createDataFrame(rows, "page_id bigint, url string, html string"), "page_id", "url", "html", 100)
+    marked.explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+    stored = sorted((r["page"] or 0, r["stored"]) for r in marked.collect())
+    assert stored == [(0, False), (5, True), (5, True), *((i, i % 2 == 0) for i in range(20, 29))]
+
+
 def test_archives_are_unpacked_once(spark, scratch_dir, capsys):
     pages = spark.createDataFrame([(1, "http://a.net/", "x" * 200), (2, "http://a.net/", "x" * 200)],
                                   "page_id bigint, url string, html string")
